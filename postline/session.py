@@ -51,3 +51,25 @@ def require_utc(spark: SparkSession) -> None:
     zone = spark.conf.get("spark.sql.session.timeZone")
     if zone not in ("UTC", "Etc/UTC", "GMT", "Z", "+00:00"):
         raise ValueError(f"session time zone must be UTC, not {zone}")
+
+
+def scratch_dir(spark: SparkSession, name: str) -> str:
+    """A new, empty folder for one job's intermediate files and checkpoints.
+
+    It lies under the shared checkpoint folder the session names.  When the
+    session names none and runs in local mode (as in tests), a temporary
+    folder becomes the session's checkpoint folder; on a cluster an unset
+    folder is an error, since executors cannot share a local disk.
+    """
+    import tempfile
+    import uuid
+
+    root = checkpoint_root(spark)
+    if root is None:
+        master = spark.sparkContext.master
+        if not master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder all executors share")
+        root = tempfile.mkdtemp(prefix="postline-")
+        spark.sparkContext.setCheckpointDir(root)
+        root = checkpoint_root(spark) or root
+    return f"{root}/{name}-{uuid.uuid4().hex[:12]}"

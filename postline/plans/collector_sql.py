@@ -50,9 +50,9 @@ _GEOTAGGED = (
 DROP_GEOTAGGED_SQL = f"SELECT post_id, received_at FROM posts WHERE NOT {_GEOTAGGED}"
 
 MERGE_POSTS_SQL = (
-    "SELECT post_id, arg_min(created_at, received_at) AS created_at, min(received_at) AS first_received_at, "
-    "max(received_at) AS last_received_at, arg_min(user_id, received_at) AS user_id, arg_min(lang, received_at) AS lang, "
-    "arg_min(text, received_at) AS text, arg_min(place, received_at) AS place FROM posts GROUP BY post_id"
+    "SELECT post_id, arg_min_null(created_at, received_at) AS created_at, min(received_at) AS first_received_at, "
+    "max(received_at) AS last_received_at, arg_min_null(user_id, received_at) AS user_id, arg_min_null(lang, received_at) AS lang, "
+    "arg_min_null(text, received_at) AS text, arg_min_null(place, received_at) AS place FROM posts GROUP BY post_id"
 )
 
 # Lower-cased terms: runs of letters, digits and underscores.
@@ -81,7 +81,7 @@ TRACKED_PHRASE_VOLUME_SQL = (
 
 _POST_LINES = (
     "SELECT ts, value FROM (SELECT received_at AS ts, unnest(regexp_split_to_array(text, '\\r\\n|\\r|\\n')) AS value "
-    "FROM (SELECT post_id, arg_min(text, received_at) AS text, min(received_at) AS received_at FROM posts "
+    "FROM (SELECT post_id, arg_min_null(text, received_at) AS text, min(received_at) AS received_at FROM posts "
     f"GROUP BY post_id) WHERE text IS NOT NULL) WHERE {_u16len('value')} > 3"
 )
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from postline.functions.text import DEVIATION_CENTER, hashtags, words
 from postline.operators import approx
 from postline.operators.features import with_text_features
-from postline.operators.prepare import filter_min_length, rebalance, sample_one_in
+from postline.operators.prepare import filter_min_length, rebalance, sample_one_in, spread
 from postline.operators.ranking import rank_by_count, top_k_with_total
 from postline.operators.reports import hashtag_report, popular_lines_report, stats_report
 from postline.operators.windows import (
@@ -82,7 +82,7 @@ def popular_lines(lines: DataFrame, k: int = TOP_K, size: int = COUNT_SIZE, slid
 
 
 def _features(lines: DataFrame) -> DataFrame:
-    return with_text_features(lines.select("ts", "value"), "value")
+    return with_text_features(spread(lines.select("ts", "value")), "value")
 
 
 def avg_char_mean(lines: DataFrame, seconds: int = STATS_SIZE) -> DataFrame:
@@ -118,7 +118,7 @@ def total_length(lines: DataFrame, seconds: int = STATS_SIZE) -> DataFrame:
 def rms_deviation(lines: DataFrame, seconds: int = STATS_SIZE, center: float = DEVIATION_CENTER) -> DataFrame:
     """Root-mean-square distance of the character means from ``center``,
     dividing by ``n``."""
-    feats = with_text_features(lines.select("ts", "value"), "value", center=center)
+    feats = with_text_features(spread(lines.select("ts", "value")), "value", center=center)
     return tumbling_stats(
         feats,
         "ts",

@@ -17,6 +17,7 @@ from postline.operators.prepare import (
     sample_one_in,
     sample_one_in_random,
     split_words,
+    spread,
 )
 from postline.sources.tables import read_table
 
@@ -64,5 +65,5 @@ def extract_hashtags_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def text_features_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """UTF-16 length, character sum, mean and squared deviation per line."""
-    feats = with_text_features(_lines(spark, base_dir).select("file_name", "line_no", "value"), "value")
+    feats = with_text_features(spread(_lines(spark, base_dir).select("file_name", "line_no", "value")), "value")
     return feats.select("file_name", "line_no", "text_length", "char_sum", "char_mean", "squared_deviation")

@@ -25,8 +25,9 @@ from postline.streaming.runner import StreamRun, run_available
 # How far event time may run behind the newest line before its window closes.
 WATERMARK_DELAY = "10 seconds"
 
-# Files per micro-batch when arrival order alone decides the window.
-FILES_PER_TRIGGER = 8
+# Files per micro-batch when arrival order alone decides the window; batch
+# boundaries do not change the result then, only the number of batches.
+FILES_PER_TRIGGER = 64
 
 
 def dump_stream(spark: SparkSession, folder: str, files_per_trigger: int | None = FILES_PER_TRIGGER) -> DataFrame:

@@ -8,12 +8,18 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 
 import pytest
 
 from postline.session import build_session
 
 
+# Collected timestamps are shown in the process's zone; tests read them as UTC.
+os.environ["TZ"] = "UTC"
+time.tzset()
+
+
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="postline-tests-")

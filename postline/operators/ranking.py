@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postline.operators.windows import distinct_per_window
 
 
 def rank_by_count(counts: DataFrame, key: str = "key", count: str = "n", k: int | None = None) -> DataFrame:
@@ -33,5 +32,8 @@ def top_k_with_total(counts: DataFrame, key: str = "key", total: str = "distinct
     Spark from pruning to ``k`` rows before the shuffle.
     """
     top = rank_by_count(counts, key=key, k=k)
-    totals = distinct_per_window(counts, total).select("window_start", total)
+    # Counting keys with a positive count reads the counts themselves, so
+    # both branches share one plan up to the keyed-count shuffle and Spark
+    # reuses that exchange instead of scanning and shuffling twice.
+    totals = counts.groupBy("window_start").agg(F.count_if(F.col("n") > 0).cast("bigint").alias(total))
     return top.join(totals, "window_start").select("window_start", "window_end", "rank", key, "n", total)

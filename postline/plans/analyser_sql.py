@@ -148,3 +148,29 @@ EXTRACT_HASHTAGS_SQL = (
     "SELECT file_name, line_no, CAST(generate_subscripts(tags, 1) AS INTEGER) AS pos, unnest(tags) AS tag FROM ("
     "SELECT file_name, line_no, list_filter(string_split(value, ' '), lambda t: starts_with(t, '#')) AS tags FROM dump_lines)"
 )
+
+_SAMPLED_KEPT = (
+    f"{_KEPT} AND CAST(('0x' || substr(md5('42:' || file_name || ':' || CAST(line_no AS VARCHAR)), 1, 8)) AS UBIGINT) % 4 = 0"
+)
+
+SAMPLED_POPULAR_LINES_SQL = _top10(_sliding_counts(_SAMPLED_KEPT, "value", 10, 5), 5, 10, "key", "distinct_keys")
+
+RANK_BY_COUNT_SQL = (
+    "SELECT to_timestamp(w * 5) AS window_start, to_timestamp(w * 5 + 10) AS window_end, "
+    "CAST(row_number() OVER (PARTITION BY w ORDER BY n DESC, key ASC) AS INTEGER) AS rank, key, CAST(n AS BIGINT) AS n "
+    f"FROM ({_sliding_counts(_KEPT, 'value', 10, 5)})"
+)
+
+POPULAR_LINES_REPORT_SQL = (
+    f"WITH top AS ({POPULAR_LINES_SQL}) "
+    "SELECT window_start, 0 AS line_no, 'Popular words in the last 10 seconds (' || distinct_keys || ' total)' AS line "
+    "FROM top WHERE rank = 1 "
+    "UNION ALL SELECT window_start, rank AS line_no, '(' || n || ',' || key || ')' AS line FROM top"
+)
+
+HASHTAG_REPORT_60S_SQL = (
+    f"WITH top AS ({TRENDING_HASHTAGS_60S_SQL}) "
+    "SELECT window_start, 0 AS line_no, 'Popular topics in last 60 seconds (' || distinct_tags || ' total):' AS line "
+    "FROM top WHERE rank = 1 "
+    "UNION ALL SELECT window_start, rank AS line_no, tag || ' (' || n || ' tweets)' AS line FROM top"
+)

@@ -27,6 +27,11 @@ CASES = [
     (rows.text_features_job, analyser_sql.TEXT_FEATURES_SQL),
     (rows.split_words_job, analyser_sql.SPLIT_WORDS_SQL),
     (rows.extract_hashtags_job, analyser_sql.EXTRACT_HASHTAGS_SQL),
+    (analyser.analyse_sampled_popular_lines, analyser_sql.SAMPLED_POPULAR_LINES_SQL),
+    (analyser.analyse_dispatch, analyser_sql.POPULAR_LINES_SQL),
+    (analyser.rank_lines_by_count, analyser_sql.RANK_BY_COUNT_SQL),
+    (analyser.popular_lines_report_job, analyser_sql.POPULAR_LINES_REPORT_SQL),
+    (analyser.hashtag_report_60s, analyser_sql.HASHTAG_REPORT_60S_SQL),
 ]
 
 

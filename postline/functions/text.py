@@ -123,7 +123,7 @@ _UTF16_STATS = T.StructType(
         T.StructField("char_sum", T.LongType()),
     ]
 )
-_utf16_stats_udf = F.arrow_udf(utf16_stats_arrow, _UTF16_STATS, F.ArrowUDFType.SCALAR)
+_utf16_stats_udf = F.arrow_udf(utf16_stats_arrow, _UTF16_STATS)
 
 
 def utf16_stats(text: Column | str, vectorized: bool = False) -> Column:

@@ -138,3 +138,30 @@ def exact_median_stats(df: DataFrame, group: str, value: str) -> DataFrame:
         F.avg(F.when((F.col("pos") == lo) | (F.col("pos") == hi), F.col(value))).alias("median_value"),
         F.max(value).alias("max_value"),
     )
+
+
+# The running maximum orders rows within blocks of this many seconds.
+MAX_BLOCK_SECONDS = 60
+
+
+def max_before(rows: DataFrame, time_col: str, tie_col: str, value: str, name: str, block_seconds: int = MAX_BLOCK_SECONDS) -> DataFrame:
+    """Add ``name``: the largest ``value`` over all rows strictly before each
+    row in ``(time_col, tie_col)`` order; null for the first row.
+
+    Rows are cut into time blocks: each block orders only its own rows, and
+    the maxima of earlier blocks come from a table with one row per block.
+    """
+    blocked = rows.withColumn("_block", F.floor(F.unix_seconds(time_col) / F.lit(block_seconds)))
+    block_max = blocked.groupBy("_block").agg(F.max(value).alias("_bmax"))
+    prefix = block_max.select(
+        "_block", F.max("_bmax").over(Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)).alias("_prefix")
+    )
+    within = F.max(value).over(
+        Window.partitionBy("_block").orderBy(time_col, tie_col).rowsBetween(Window.unboundedPreceding, -1)
+    )
+    return (
+        blocked.withColumn("_within", within)
+        .join(prefix, "_block")
+        .withColumn(name, F.greatest("_prefix", "_within"))
+        .drop("_block", "_within", "_prefix")
+    )

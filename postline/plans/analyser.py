@@ -24,8 +24,10 @@ from postline.operators.features import with_text_features
 from postline.operators.prepare import filter_min_length, rebalance, sample_one_in, spread
 from postline.operators.ranking import rank_by_count, top_k_with_total
 from postline.operators.reports import hashtag_report, popular_lines_report, stats_report
+from postline.functions.time import bucket_start, shift
 from postline.operators.windows import (
     distinct_per_window,
+    max_before,
     exact_median_stats,
     ordered_positions,
     sliding_key_counts,
@@ -339,3 +341,39 @@ def approx_top_hashtags_60s(spark: SparkSession, base_dir: str) -> DataFrame:
     return approx.heavy_hitters(
         tag_occurrences(dump_lines(spark, base_dir)), "ts", "tag", 60, COUNT_SLIDE, TOP_K, key_name="tag"
     )
+
+
+# -- lateness -------------------------------------------------------------------
+
+# Event-time streams close a window once the newest event time, less this
+# delay, passes its end.
+LATENESS_DELAY_SECONDS = 10
+
+
+def late_lines(spark: SparkSession, base_dir: str, size: int = STATS_SIZE, delay: int = LATENESS_DELAY_SECONDS) -> DataFrame:
+    """Per dump file with kept lines: the watermark it meets in an
+    event-time stream (``file_time``, files in arrival order) and how many
+    of its kept lines fall in a tumbling window that has already closed.
+
+    The watermark before a file is the largest ``file_time`` of kept lines in
+    all earlier files, less ``delay``; a line is late when its window ends at
+    or before it.  This is what the event-time streams drop, computed over
+    the whole table at once.
+    """
+    kept = filter_min_length(read_table(spark, base_dir, "dump_lines").select("file_name", "arrived_at", "file_time", "value"), "value")
+    files = kept.groupBy("file_name", "arrived_at").agg(
+        F.max("file_time").alias("newest"), F.count(F.lit(1)).cast("bigint").alias("n_kept")
+    )
+    marked = max_before(files, "arrived_at", "file_name", "newest", "_before").select(
+        "file_name", "arrived_at", "n_kept", shift("_before", -delay).alias("watermark")
+    )
+    window_end = shift(bucket_start("file_time", size), size)
+    late = (
+        kept.join(marked.select("file_name", "watermark"), "file_name")
+        .where(window_end <= F.col("watermark"))
+        .groupBy("file_name")
+        .agg(F.count(F.lit(1)).cast("bigint").alias("n_late"))
+    )
+    return marked.join(late, "file_name", "left").select(
+        "file_name", "arrived_at", "watermark", "n_kept", F.coalesce(F.col("n_late"), F.lit(0)).cast("bigint").alias("n_late")
+    )

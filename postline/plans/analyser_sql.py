@@ -174,3 +174,13 @@ HASHTAG_REPORT_60S_SQL = (
     "FROM top WHERE rank = 1 "
     "UNION ALL SELECT window_start, rank AS line_no, tag || ' (' || n || ' tweets)' AS line FROM top"
 )
+
+LATE_LINES_SQL = (
+    f"WITH kept AS (SELECT file_name, arrived_at, file_time FROM dump_lines WHERE {_u16len('value')} > 3), "
+    "files AS (SELECT file_name, arrived_at, max(file_time) AS newest, count(*) AS n_kept FROM kept GROUP BY ALL), "
+    "marked AS (SELECT file_name, arrived_at, n_kept, max(newest) OVER (ORDER BY arrived_at, file_name "
+    "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 10 SECOND AS watermark FROM files) "
+    "SELECT m.file_name, m.arrived_at, m.watermark, m.n_kept, "
+    "CAST(count(k.file_time) FILTER (WHERE to_timestamp((epoch_us(k.file_time) // 10000000 + 1) * 10) <= m.watermark) AS BIGINT) AS n_late "
+    "FROM marked m JOIN kept k USING (file_name) GROUP BY m.file_name, m.arrived_at, m.watermark, m.n_kept"
+)

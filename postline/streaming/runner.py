@@ -14,7 +14,13 @@ PROGRESS_KEPT = "100000"
 @dataclass
 class StreamRun:
     """What a finished run left behind: the sink's rows and the number of
-    input rows its stateful operators dropped as late."""
+    rows its stateful operators dropped as late.
+
+    Spark counts dropped rows where the state store sees them, after the
+    map-side partial aggregation, so for an aggregation ``late_rows`` counts
+    late partial groups, not input lines; the exact number of late lines of
+    a dump comes from :func:`postline.plans.analyser.late_lines`.
+    """
 
     result: DataFrame
     late_rows: int

@@ -32,6 +32,7 @@ CASES = [
     (analyser.rank_lines_by_count, analyser_sql.RANK_BY_COUNT_SQL),
     (analyser.popular_lines_report_job, analyser_sql.POPULAR_LINES_REPORT_SQL),
     (analyser.hashtag_report_60s, analyser_sql.HASHTAG_REPORT_60S_SQL),
+    (analyser.late_lines, analyser_sql.LATE_LINES_SQL),
 ]
 
 

@@ -283,7 +283,7 @@ def stats_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def tag_occurrences(lines: DataFrame) -> DataFrame:
     """One row per hashtag occurrence: ``ts, tag`` (no length filter)."""
-    return lines.select("ts", F.explode(hashtags("value")).alias("tag"))
+    return spread(lines).select("ts", F.explode(hashtags("value")).alias("tag"))
 
 
 def trending_hashtags(lines: DataFrame, size: int, slide: int = COUNT_SLIDE, k: int = TOP_K) -> DataFrame:
@@ -317,7 +317,7 @@ def hashtag_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 def popular_words(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten most frequent words longer than three units per sliding
     window."""
-    tokens = dump_lines(spark, base_dir).select("ts", F.explode(words("value")).alias("value"))
+    tokens = spread(dump_lines(spark, base_dir)).select("ts", F.explode(words("value")).alias("value"))
     counts = sliding_key_counts(filter_min_length(tokens, "value"), "ts", "value", COUNT_SIZE, COUNT_SLIDE, key_name="word")
     return top_k_with_total(counts, key="word", total="distinct_words", k=TOP_K)
 

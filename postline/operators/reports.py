@@ -35,43 +35,43 @@ def hashtag_report(top: DataFrame, seconds: int = 60) -> DataFrame:
     return _with_header(rows, F.format_string(HASHTAGS_HEADER, F.lit(seconds), "distinct_tags"))
 
 
-def stats_report(
-    average: DataFrame, maximum: DataFrame, total: DataFrame, stdev: DataFrame, mean2: DataFrame, median: DataFrame
-) -> DataFrame:
-    """Reports of the six statistics operations, one block per operation and
-    window: ``operation, window_start, line_no, line``."""
+def _lines(operation: str, *texts) -> list:
+    return [
+        F.struct(F.lit(operation).alias("operation"), F.lit(i).alias("line_no"), text.alias("line"))
+        for i, text in enumerate(texts)
+    ]
 
-    def block(df: DataFrame, op: str, lines: list) -> DataFrame:
-        parts = [
-            df.select(F.lit(op).alias("operation"), "window_start", F.lit(i).alias("line_no"), line.alias("line"))
-            for i, line in enumerate(lines)
-        ]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
 
+def stats_report(summary: DataFrame, batches: DataFrame) -> DataFrame:
+    """Reports of the six statistics operations, one block per operation and
+    window: ``operation, window_start, line_no, line``.
+
+    ``summary`` holds one row per 10 s window (``n, sum_char_mean,
+    avg_char_mean, max_char_sum, total_length, sum_sq_dev, rms_deviation``)
+    and ``batches`` one row per 5 s batch (``n, mean_char_mean,
+    min_char_mean, median_char_mean, max_char_mean``).  Each row renders all
+    of its blocks at once and is exploded into lines, so every input is read
+    once, not once per operation.
+    """
     size = F.lit("Result array size: 1")
-    blocks = [
-        block(
-            average,
-            "average",
-            [size, F.format_string("Average word char value: %f", "avg_char_mean"), F.format_string("(%s,%d)", "sum_char_mean", "n")],
-        ),
-        block(maximum, "max", [size, F.format_string("Max word char value: %d", "max_char_sum"), F.col("max_char_sum").cast("string")]),
-        block(total, "sum", [size, F.format_string("Sum of word lengths: %d", "total_length"), F.col("total_length").cast("string")]),
-        block(stdev, "stdev", [size, F.format_string("STDEV: %f", "rms_deviation"), F.format_string("(%s,%d)", "sum_sq_dev", "n")]),
-        block(mean2, "mean2", [F.concat(F.lit("MEAN2: "), F.col("mean_char_mean").cast("string"))]),
-        block(
-            median,
-            "median",
-            [
-                F.format_string("Result array size: %d", "n"),
-                F.format_string("First: %f, Median: %f, Last: %f", "min_char_mean", "median_char_mean", "max_char_mean"),
-            ],
-        ),
-    ]
-    out = blocks[0]
-    for b in blocks[1:]:
-        out = out.unionByName(b)
-    return out
+    ten = _lines(
+        "average",
+        size,
+        F.format_string("Average word char value: %f", "avg_char_mean"),
+        F.format_string("(%s,%d)", "sum_char_mean", "n"),
+    ) + _lines(
+        "max", size, F.format_string("Max word char value: %d", "max_char_sum"), F.col("max_char_sum").cast("string")
+    ) + _lines(
+        "sum", size, F.format_string("Sum of word lengths: %d", "total_length"), F.col("total_length").cast("string")
+    ) + _lines(
+        "stdev", size, F.format_string("STDEV: %f", "rms_deviation"), F.format_string("(%s,%d)", "sum_sq_dev", "n")
+    )
+    five = _lines("mean2", F.concat(F.lit("MEAN2: "), F.col("mean_char_mean").cast("string"))) + _lines(
+        "median",
+        F.format_string("Result array size: %d", "n"),
+        F.format_string("First: %f, Median: %f, Last: %f", "min_char_mean", "median_char_mean", "max_char_mean"),
+    )
+    rows = summary.select("window_start", F.explode(F.array(*ten)).alias("r")).unionByName(
+        batches.select("window_start", F.explode(F.array(*five)).alias("r"))
+    )
+    return rows.select("r.operation", "window_start", "r.line_no", "r.line")

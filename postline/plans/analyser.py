@@ -270,12 +270,42 @@ def popular_lines_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return popular_lines_report(analyse_popular_lines(spark, base_dir))
 
 
+def window_summary(lines: DataFrame, seconds: int = STATS_SIZE, center: float = DEVIATION_CENTER) -> DataFrame:
+    """All four tumbling statistics (``average``, ``max``, ``sum``,
+    ``stdev``) of each window in one aggregation."""
+    feats = with_text_features(spread(lines.select("ts", "value")), "value", center=center)
+    return tumbling_stats(
+        feats,
+        "ts",
+        seconds,
+        F.count(F.lit(1)).cast("bigint").alias("n"),
+        F.sum("char_mean").alias("sum_char_mean"),
+        F.max("char_sum").cast("bigint").alias("max_char_sum"),
+        F.sum("text_length").cast("bigint").alias("total_length"),
+        F.sum("squared_deviation").alias("sum_sq_dev"),
+    ).select(
+        "window_start",
+        "window_end",
+        "n",
+        "sum_char_mean",
+        (F.col("sum_char_mean") / F.col("n")).alias("avg_char_mean"),
+        "max_char_sum",
+        "total_length",
+        "sum_sq_dev",
+        F.sqrt(F.col("sum_sq_dev") / F.col("n")).alias("rms_deviation"),
+    )
+
+
+def batch_summary(lines: DataFrame, seconds: int = BATCH_SIZE) -> DataFrame:
+    """Mean, count, minimum, exact median and maximum per batch window."""
+    means = batch_mean(lines, seconds).select("window_start", "mean_char_mean")
+    return batch_median(lines, seconds).join(means, "window_start")
+
+
 def stats_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Report text of the six statistics operations per window."""
     kept = prepare(dump_lines(spark, base_dir))
-    return stats_report(
-        avg_char_mean(kept), max_char_sum(kept), total_length(kept), rms_deviation(kept), batch_mean(kept), batch_median(kept)
-    )
+    return stats_report(window_summary(kept), batch_summary(kept))
 
 
 # -- words and hashtags -----------------------------------------------------------

@@ -6,8 +6,9 @@ Every function takes the session and the folder that holds the tables as ``<name
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from postline.llm import host_quality
+from postline.llm import host_quality, piece_tokenizer
 from postline.sources.tables import read_table
 
 
@@ -19,3 +20,15 @@ def host_quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
         *[f"quality.{m}" for m in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")],
         *[f"quality.{m}" for m in ("base_failed", "host_rate", "kept")],
     )
+
+
+def piece_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document encoded to pieces with an end id and decoded again: the number of ids and digests of both."""
+    model = piece_tokenizer.read_model()
+    ids = read_table(spark, base_dir, "documents").select("doc_id", piece_tokenizer.encode("text", model).alias("ids"))
+    return ids.select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join("ids", " ").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(piece_tokenizer.decode("ids", model).cast("binary"), 256).alias("decoded_sha256"),
+    )

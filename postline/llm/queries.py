@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postline.llm import host_quality, piece_tokenizer
+from postline.llm import host_quality, mixing, piece_tokenizer, pseudonyms
 from postline.sources.tables import read_table
 
 
@@ -32,3 +32,15 @@ def piece_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sha2(F.array_join("ids", " ").cast("binary"), 256).alias("ids_sha256"),
         F.sha2(piece_tokenizer.decode("ids", model).cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def pseudonymized_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document with its personal values replaced by pseudonyms, and how many it held."""
+    docs = read_table(spark, base_dir, "documents")
+    found = docs.select("doc_id", pseudonyms.pseudonymized("text", pseudonyms.session_key(spark)).alias("found"))
+    return found.select("doc_id", "found.text", "found.n_values")
+
+
+def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The corpus with its sources evened out: shares by the square root of their sizes."""
+    return mixing.mix_sources(read_table(spark, base_dir, "documents"))

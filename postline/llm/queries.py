@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postline.llm import host_quality, mixing, piece_tokenizer, pseudonyms
+from postline.llm import chat, host_quality, mixing, piece_tokenizer, pseudonyms
 from postline.sources.tables import read_table
 
 
@@ -44,3 +44,19 @@ def pseudonymized_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """The corpus with its sources evened out: shares by the square root of their sizes."""
     return mixing.mix_sources(read_table(spark, base_dir, "documents"))
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Plain conversations (``conv_id, turn, role, text``) formatted for training, then read back: digests of all
+    turns and of what the model learns to say."""
+    done = chat.format_conversations(chat.threaded(turns))
+    turn = lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))
+    said = F.array_join(chat.read_learned("formatted", "learned"), "")
+    return done.withColumn("turns", chat.read_turns("formatted")).select(
+        F.col("tree").alias("conv_id"),
+        F.size("turns").cast("bigint").alias("n_turns"),
+        F.sha2(F.array_join(F.transform("turns", turn), "").cast("binary"), 256).alias("turns_sha256"),
+        F.length(said).cast("bigint").alias("loss_chars"),
+        F.sha2(said.cast("binary"), 256).alias("loss_sha256"),
+        F.length("formatted").cast("bigint").alias("formatted_chars"),
+    )

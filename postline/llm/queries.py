@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postline.llm import chat, host_quality, mixing, piece_tokenizer, pseudonyms
+from postline.llm import chat, host_quality, mixing, near_duplicates, piece_tokenizer, pseudonyms
 from postline.sources.tables import read_table
 
 
@@ -60,3 +60,9 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
         F.sha2(said.cast("binary"), 256).alias("loss_sha256"),
         F.length("formatted").cast("bigint").alias("formatted_chars"),
     )
+
+
+def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, by shingles of four words."""
+    found = near_duplicates.near_duplicates(read_table(spark, base_dir, "documents"), shingle_words=4)
+    return found.withColumnRenamed("id", "doc_id")

@@ -8,7 +8,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postline.llm import chat, host_quality, mixing, near_duplicates, piece_tokenizer, pseudonyms
+from postline.llm import (
+    chat,
+    host_quality,
+    mixing,
+    near_duplicates,
+    piece_tokenizer,
+    pseudonyms,
+    vector_search,
+)
 from postline.sources.tables import read_table
 
 
@@ -66,3 +74,12 @@ def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each document's group of near duplicates, by shingles of four words."""
     found = near_duplicates.near_duplicates(read_table(spark, base_dir, "documents"), shingle_words=4)
     return found.withColumnRenamed("id", "doc_id")
+
+
+def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 highest inner products of every twentieth embedding with all others, components in whole 64ths."""
+    table = read_table(spark, base_dir, "embeddings")
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64))
+    vectors = table.where(finite).select("vec_id", whole.alias("vector"))
+    return vector_search.highest_products(vectors.where(F.col("vec_id") % 20 == 0), vectors, 20)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from postline.llm import (
     chat,
     host_quality,
+    language_model,
     mixing,
     near_duplicates,
     piece_tokenizer,
@@ -83,3 +84,11 @@ def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64))
     vectors = table.where(finite).select("vec_id", whole.alias("vector"))
     return vector_search.highest_products(vectors.where(F.col("vec_id") % 20 == 0), vectors, 20)
+
+
+def text_probabilities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The language model's score of every document; a fifth of them, by a hash of the id, are not learnt from."""
+    docs = read_table(spark, base_dir, "documents")
+    fold = lambda c: F.crc32(F.col(c).cast("string").cast("binary")) % 5
+    scored = language_model.score_texts(docs, fold("doc_id") != 1)
+    return scored.select(F.col("id").alias("doc_id"), (fold("id") == 1).alias("held_out"), *scored.columns[1:])

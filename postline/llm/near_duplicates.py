@@ -12,7 +12,7 @@ No group of candidates is expanded into its pairs, however many copies it holds:
    that the sketches show, corrected for chance agreement of shortened hashes, then on the full sets.
 3. The Jaccard distance obeys the triangle inequality.  A class with a similarity to the leader of less than 0.6 can't
    be linked with one that is linked with the leader.  Only classes in between, or unlike the leader, are still open,
-   and only those are compared with each other, unless they are connected already.
+   and only those are compared with each other, in blocks, unless they are connected already.
 
 Words are compared with A-Z lower-cased.  A text with fewer words than a shingle has one shingle, all its words; a null
 text or one without words has none, and is like no other.  Ids must be unique and not null.
@@ -36,6 +36,7 @@ SIMILAR_PERCENT = 80
 BANDS, BAND_BUCKETS = 36, 5
 BUCKETS = BANDS * BAND_BUCKETS
 MANTISSA_BITS = 10
+BLOCK_MEMBERS = 512
 # The chance that two different smallest hashes look alike once shortened.
 CHANCE = 0.18 / 2**MANTISSA_BITS
 # Five standard deviations of the estimate below 0.8 and 0.6.
@@ -103,21 +104,39 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), dtype=np.uint16).reshape(len(column), BUCKETS)
 
 
-@arrow_udf(T.ArrayType(T.LongType()))
-def band_keys(column: pa.Array) -> pa.Array:
-    """One key per band: equal where all buckets of the band are."""
-    rows = _matrix(column).reshape(-1, BANDS, BAND_BUCKETS).astype(np.uint64)
+def _keys(rows: np.ndarray) -> np.ndarray:
+    """One key per sketch and band: equal where all buckets of the band are."""
+    rows = rows.reshape(-1, BANDS, BAND_BUCKETS).astype(np.uint64)
     keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), rows.shape[:2])
     for k in range(BAND_BUCKETS):
         keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + rows[:, :, k])
+    return keys.view(np.int64)
+
+
+@arrow_udf(T.ArrayType(T.LongType()))
+def band_keys(column: pa.Array) -> pa.Array:
+    keys = _keys(_matrix(column))
     bounds = np.arange(0, keys.size + 1, BANDS, dtype=np.int32)
-    return pa.ListArray.from_arrays(pa.array(bounds), pa.array(keys.ravel().view(np.int64)))
+    return pa.ListArray.from_arrays(pa.array(bounds), pa.array(keys.ravel()))
+
+
+def _likeness(agreeing: np.ndarray) -> np.ndarray:
+    """The Jaccard similarity that a number of agreeing buckets shows, less what chance adds."""
+    return (agreeing / BUCKETS - CHANCE) / (1 - CHANCE)
 
 
 @arrow_udf(T.DoubleType())
 def estimated_similarity(left: pa.Array, right: pa.Array) -> pa.Array:
-    agree = (_matrix(left) == _matrix(right)).mean(axis=1)
-    return pa.array((agree - CHANCE) / (1 - CHANCE))
+    return pa.array(_likeness((_matrix(left) == _matrix(right)).sum(axis=1)))
+
+
+def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    if len(a) > len(b):
+        a, b = b, a
+    if 100 * len(a) < percent * len(b):
+        return False
+    common = np.count_nonzero(b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a)
+    return 100 * common >= percent * (len(a) + len(b) - common)
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int, id_column: str, text: str) -> DataFrame:
@@ -129,9 +148,7 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int, id_co
         sets = [[s for block in blocks(side.dictionary) for s in shingle_sets(block, size)] for side in sides]
         out = []
         for i, j in zip(*(side.indices.to_pylist() for side in sides)):
-            a, b = sets[0][i], sets[1][j]
-            common = len(np.intersect1d(a, b, assume_unique=True))
-            out.append(100 * common >= percent * (len(a) + len(b) - common))
+            out.append(_similar(sets[0][i], sets[1][j], percent))
         return pa.array(out, pa.bool_())
 
     texts = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
@@ -139,6 +156,61 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int, id_co
     return with_texts.where(similar("left", "right")).select("a", "b")
 
 
+def _links_inside(members: DataFrame, heads: DataFrame, docs: DataFrame, size: int, percent: int, id_column: str, text: str):
+    """Links ``a, b`` between different components among the ``members`` (``band, id, component``) of each band group.
+
+    A group is cut into blocks, and each two blocks are compared in one task.  The pairs that look most alike come
+    first, and those that links have connected meanwhile are left out.  A pair is only looked at in the first band
+    that it shares: were it not open there, it would be decided.
+    """
+
+    def compare(cell: pa.Table) -> pa.Table:
+        cell = cell.sort_by("id")
+        ids, band, blocks_of = cell["id"].to_numpy(), cell["band"][0].as_py(), cell["block"].to_numpy()
+        rows = _matrix(cell["buckets"].combine_chunks())
+        agreeing = np.zeros((len(ids), len(ids)), dtype=np.uint8)
+        for column in np.ascontiguousarray(rows.T):
+            agreeing += column[:, None] == column
+        component = dict(enumerate(cell["component"].to_pylist()))
+        first, second = np.nonzero(np.triu(_likeness(agreeing) >= MAYBE_SIMILAR, 1))
+        keys = _keys(rows)
+        shared = keys[first] == keys[second]
+        here = keys[first, shared.argmax(axis=1)] == band
+        here &= (blocks_of[first] != blocks_of[second]) | (cell["low"][0].as_py() == cell["high"][0].as_py())
+        first, second = first[here], second[here]
+        order = np.argsort(-agreeing[first, second].astype(np.int16), kind="stable")
+
+        parent = {c: c for c in component.values()}
+
+        def root(c: int) -> int:
+            while parent[c] != c:
+                parent[c] = c = parent[parent[c]]
+            return c
+
+        texts, sets, out = cell["text"].combine_chunks(), {}, ([], [])
+        for i, j in zip(first[order].tolist(), second[order].tolist()):
+            one, other = root(component[i]), root(component[j])
+            if one == other:
+                continue
+            for k in (i, j):
+                if k not in sets:
+                    sets[k] = shingle_sets(next(blocks(texts[k : k + 1])), size)[0]
+            if _similar(sets[i], sets[j], percent):
+                parent[one] = other
+                out[0].append(ids[j])
+                out[1].append(ids[i])
+        return pa.table([pa.array(x, pa.int64()) for x in out], names=["a", "b"])
+
+    sizes = members.groupBy("band").agg(F.ceil(F.count(F.lit(1)) / BLOCK_MEMBERS).alias("n_blocks"))
+    placed = members.join(sizes, "band").withColumn("block", F.pmod(F.xxhash64("id"), F.col("n_blocks")))
+    cells = placed.select("*", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("n_blocks") - 1)).alias("with")).select(
+        "band", "id", "component", "block", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high")
+    )
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
+    whole = cells.join(heads.join(texts, "id"), "id")
+    return whole.groupBy("band", "low", "high").applyInArrow(compare, "a bigint, b bigint")
+
+
 def near_duplicates(
     docs: DataFrame,
     shingle_words: int = SHINGLE_WORDS,
@@ -157,19 +229,15 @@ def near_duplicates(
     some = sketches.where("n_shingles > 0")
     classes = stored(some.groupBy("same_set").agg(F.min("id").alias("class_id")), "shingle-classes")
     heads = stored(some.join(classes.select(F.col("class_id").alias("id")), "id", "left_semi").select("id", "buckets"), "class-heads")
-    confirm = lambda pairs: _confirmed(pairs, docs, shingle_words, similar_percent, id_column, text)
-
-    def estimated(pairs: DataFrame) -> DataFrame:
-        left, right = heads.toDF("a", "left"), heads.toDF("b", "right")
-        found = pairs.join(left, "a").join(right, "b").select("a", "b", estimated_similarity("left", "right").alias("likeness"))
-        return stored(found, "pair-likeness")
-
     groups = heads.select("id", F.explode(band_keys("buckets")).alias("band"))
     groups = stored(groups, "bands")
     leaders = groups.groupBy("band").agg(F.min("id").alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1")
     led = stored(groups.join(leaders.drop("n"), "band").where("id != leader"), "band-members")
-    likeness = estimated(led.select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct())
-    links = stored(confirm(likeness.where(F.col("likeness") >= MAYBE_SIMILAR).select("a", "b")), "links")
+    pairs = led.select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct()
+    pairs = pairs.join(heads.toDF("a", "left"), "a").join(heads.toDF("b", "right"), "b")
+    likeness = stored(pairs.select("a", "b", estimated_similarity("left", "right").alias("likeness")), "pair-likeness")
+    maybe = likeness.where(F.col("likeness") >= MAYBE_SIMILAR).select("a", "b")
+    links = stored(_confirmed(maybe, docs, shingle_words, similar_percent, id_column, text), "links")
 
     # What is still open: classes not linked with their leader, and in groups with one in between also those that are.
     judged = likeness.join(links.withColumn("linked", F.lit(True)), ["a", "b"], "left").select(
@@ -192,14 +260,7 @@ def near_duplicates(
         .select("band", "id", F.coalesce("component", "id").alias("component")),
         "open-members",
     )
-    other = left_over.toDF("band", "other", "other_component")
-    more = (
-        left_over.join(other, "band")
-        .where("id > other and component != other_component")
-        .select(F.col("id").alias("a"), F.col("other").alias("b"))
-        .distinct()
-    )
-    more = confirm(estimated(more).where(F.col("likeness") >= MAYBE_SIMILAR).select("a", "b"))
+    more = _links_inside(left_over, heads, docs, shingle_words, similar_percent, id_column, text).distinct()
     found = components(links.union(more)).toDF("class_id", "component")
 
     named = classes.join(found, "class_id", "left").select("same_set", F.coalesce("component", "class_id").alias("component"))

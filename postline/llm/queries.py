@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from postline.llm import (
     chat,
     host_quality,
+    language_id,
     language_model,
     mixing,
     near_duplicates,
@@ -92,3 +93,12 @@ def text_probabilities(spark: SparkSession, base_dir: str) -> DataFrame:
     fold = lambda c: F.crc32(F.col(c).cast("string").cast("binary")) % 5
     scored = language_model.score_texts(docs, fold("doc_id") != 1)
     return scored.select(F.col("id").alias("doc_id"), (fold("id") == 1).alias("held_out"), *scored.columns[1:])
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The language of every document, told from its text; a fifth of them, by a hash of the id, are not learnt from."""
+    docs = read_table(spark, base_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    found = language_id.detected("text", language_id.learn(docs, ~held_out))
+    told = docs.select("doc_id", held_out.alias("held_out"), found.alias("found"))
+    return told.select("doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score")

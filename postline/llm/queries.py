@@ -15,6 +15,7 @@ from postline.llm import (
     language_model,
     mixing,
     near_duplicates,
+    passages,
     piece_tokenizer,
     pseudonyms,
     vector_search,
@@ -102,3 +103,9 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     found = language_id.detected("text", language_id.learn(docs, ~held_out))
     told = docs.select("doc_id", held_out.alias("held_out"), found.alias("found"))
     return told.select("doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score")
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The passages of at least 50 words that documents share with earlier ones, exactly or nearly."""
+    found = passages.repeated_passages(read_table(spark, base_dir, "documents"))
+    return found.withColumnsRenamed({"id": "doc_id", "other": "other_doc_id"})

@@ -58,23 +58,6 @@ def rebalance(df: DataFrame, partitions: int) -> DataFrame:
     return df.repartition(partitions)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a batch input over the cluster's cores when its scan yields
-    fewer partitions than there are cores.
-
-    A large input already scans as many splits and is returned unchanged;
-    a small input stored as one row group would otherwise leave all its
-    per-row work (such as character sums) to one task.  Streams are
-    returned unchanged.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
 def post_text(posts: DataFrame) -> DataFrame:
     """Each delivered post as ``post_id, ts, text`` with ``ts`` its creation
     time."""

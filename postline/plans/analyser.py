@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from postline.functions.text import DEVIATION_CENTER, hashtags, words
 from postline.operators import approx
 from postline.operators.features import with_text_features
-from postline.operators.prepare import filter_min_length, rebalance, sample_one_in, spread
+from postline.operators.prepare import filter_min_length, rebalance, sample_one_in
 from postline.operators.ranking import rank_by_count, top_k_with_total
 from postline.operators.reports import hashtag_report, popular_lines_report, stats_report
 from postline.functions.time import bucket_start, shift
@@ -84,7 +84,7 @@ def popular_lines(lines: DataFrame, k: int = TOP_K, size: int = COUNT_SIZE, slid
 
 
 def _features(lines: DataFrame) -> DataFrame:
-    return with_text_features(spread(lines.select("ts", "value")), "value")
+    return with_text_features(lines.select("ts", "value"), "value")
 
 
 def avg_char_mean(lines: DataFrame, seconds: int = STATS_SIZE) -> DataFrame:
@@ -120,7 +120,7 @@ def total_length(lines: DataFrame, seconds: int = STATS_SIZE) -> DataFrame:
 def rms_deviation(lines: DataFrame, seconds: int = STATS_SIZE, center: float = DEVIATION_CENTER) -> DataFrame:
     """Root-mean-square distance of the character means from ``center``,
     dividing by ``n``."""
-    feats = with_text_features(spread(lines.select("ts", "value")), "value", center=center)
+    feats = with_text_features(lines.select("ts", "value"), "value", center=center)
     return tumbling_stats(
         feats,
         "ts",
@@ -273,7 +273,7 @@ def popular_lines_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def window_summary(lines: DataFrame, seconds: int = STATS_SIZE, center: float = DEVIATION_CENTER) -> DataFrame:
     """All four tumbling statistics (``average``, ``max``, ``sum``,
     ``stdev``) of each window in one aggregation."""
-    feats = with_text_features(spread(lines.select("ts", "value")), "value", center=center)
+    feats = with_text_features(lines.select("ts", "value"), "value", center=center)
     return tumbling_stats(
         feats,
         "ts",
@@ -313,7 +313,7 @@ def stats_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def tag_occurrences(lines: DataFrame) -> DataFrame:
     """One row per hashtag occurrence: ``ts, tag`` (no length filter)."""
-    return spread(lines).select("ts", F.explode(hashtags("value")).alias("tag"))
+    return lines.select("ts", F.explode(hashtags("value")).alias("tag"))
 
 
 def trending_hashtags(lines: DataFrame, size: int, slide: int = COUNT_SLIDE, k: int = TOP_K) -> DataFrame:
@@ -347,7 +347,7 @@ def hashtag_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 def popular_words(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten most frequent words longer than three units per sliding
     window."""
-    tokens = spread(dump_lines(spark, base_dir)).select("ts", F.explode(words("value")).alias("value"))
+    tokens = dump_lines(spark, base_dir).select("ts", F.explode(words("value")).alias("value"))
     counts = sliding_key_counts(filter_min_length(tokens, "value"), "ts", "value", COUNT_SIZE, COUNT_SLIDE, key_name="word")
     return top_k_with_total(counts, key="word", total="distinct_words", k=TOP_K)
 
@@ -380,24 +380,31 @@ def approx_top_hashtags_60s(spark: SparkSession, base_dir: str) -> DataFrame:
 LATENESS_DELAY_SECONDS = 10
 
 
-def late_lines(spark: SparkSession, base_dir: str, size: int = STATS_SIZE, delay: int = LATENESS_DELAY_SECONDS) -> DataFrame:
+def late_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per dump file, how many of its kept lines an event-time stream drops as late."""
+    return late_per_file(read_table(spark, base_dir, "dump_lines"))
+
+
+def late_per_file(
+    lines: DataFrame, size: int = STATS_SIZE, slide: int = STATS_SIZE, delay: int = LATENESS_DELAY_SECONDS
+) -> DataFrame:
     """Per dump file with kept lines: the watermark it meets in an
     event-time stream (``file_time``, files in arrival order) and how many
-    of its kept lines fall in a tumbling window that has already closed.
+    of its kept lines fall only in windows that have already closed.
 
     The watermark before a file is the largest ``file_time`` of kept lines in
-    all earlier files, less ``delay``; a line is late when its window ends at
-    or before it.  This is what the event-time streams drop, computed over
+    all earlier files, less ``delay``; a line is late when its last window ends
+    at or before it.  This is what the event-time streams drop, computed over
     the whole table at once.
     """
-    kept = filter_min_length(read_table(spark, base_dir, "dump_lines").select("file_name", "arrived_at", "file_time", "value"), "value")
+    kept = filter_min_length(lines.select("file_name", "arrived_at", "file_time", "value"), "value")
     files = kept.groupBy("file_name", "arrived_at").agg(
         F.max("file_time").alias("newest"), F.count(F.lit(1)).cast("bigint").alias("n_kept")
     )
     marked = max_before(files, "arrived_at", "file_name", "newest", "_before").select(
         "file_name", "arrived_at", "n_kept", shift("_before", -delay).alias("watermark")
     )
-    window_end = shift(bucket_start("file_time", size), size)
+    window_end = shift(bucket_start("file_time", slide), size)
     late = (
         kept.join(marked.select("file_name", "watermark"), "file_name")
         .where(window_end <= F.col("watermark"))

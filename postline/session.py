@@ -50,13 +50,6 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     return None
 
 
-def require_utc(spark: SparkSession) -> None:
-    """Window bounds and reports are UTC instants; refuse another zone."""
-    zone = spark.conf.get("spark.sql.session.timeZone")
-    if zone not in ("UTC", "Etc/UTC", "GMT", "Z", "+00:00"):
-        raise ValueError(f"session time zone must be UTC, not {zone}")
-
-
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new, empty folder for one job's intermediate files and checkpoints.
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 SNAPSHOT_PREFIX = "v"
 
 
-def _snapshots(spark: SparkSession, folder: str) -> list[int]:
+def _snapshots(spark: SparkSession, folder: str, complete: bool = True) -> list[int]:
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(folder)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -28,7 +28,7 @@ def _snapshots(spark: SparkSession, folder: str) -> list[int]:
         name = status.getPath().getName()
         if name.startswith(SNAPSHOT_PREFIX) and name[1:].isdigit():
             marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(marker):
+            if not complete or fs.exists(marker):
                 found.append(int(name[1:]))
     return sorted(found)
 
@@ -60,7 +60,7 @@ def merge_by_key(
     merged = combine(rows if current is None else current.unionByName(rows))
     if remove is not None:
         merged = merged.join(remove, key, "left_anti")
-    versions = _snapshots(spark, folder)
+    versions = _snapshots(spark, folder, complete=False)  # an interrupted merge has used up its number
     target = os.path.join(folder, f"{SNAPSHOT_PREFIX}{(versions[-1] + 1) if versions else 1:08d}")
     merged.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)

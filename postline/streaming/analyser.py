@@ -11,6 +11,8 @@ with the same ranking as the table job.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from postline.functions.text import DEVIATION_CENTER, hashtags
 from postline.operators.features import with_text_features
 from postline.operators.prepare import filter_min_length
 from postline.operators.ranking import top_k_with_total
+from postline.plans.analyser import late_per_file
 from postline.sources.files import stream_landed_table
 from postline.streaming.runner import StreamRun, run_available
 
@@ -129,12 +132,39 @@ def run_batch_median(spark: SparkSession, folder: str, sink: str, checkpoint: st
     return run_available(spark, batch_median(dump_stream(spark, folder)), sink, checkpoint)
 
 
+# With one stateful operator, Spark can check lateness against the watermark that all earlier batches gave.  By default
+# it uses the one before, which lags by a batch.
+LATEST_WATERMARK = ("spark.sql.streaming.statefulOperator.allowMultiple", "false")
+
+
+def _run_late(spark: SparkSession, folder: str, run: Callable[[], StreamRun], slide: int) -> StreamRun:
+    """Run a stream in event time (``file_time``) and count the lines it dropped."""
+    name, value = LATEST_WATERMARK
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        done = run()
+    finally:
+        spark.conf.set(name, before)
+    landed = spark.read.schema(schemas.DUMP_LINES).parquet(folder)
+    done.late_lines = late_per_file(landed, slide=slide).agg(F.sum("n_late")).first()[0] or 0
+    return done
+
+
 def run_late_total_length(spark: SparkSession, folder: str, sink: str, checkpoint: str) -> StreamRun:
     """Event-time totals by ``file_time``, one landed file per micro-batch so
     the watermark moves at every file boundary."""
-    return run_available(spark, tumbling_total_length(dump_stream(spark, folder, 1)), sink, checkpoint)
+    totals = tumbling_total_length(dump_stream(spark, folder, 1))
+    return _run_late(spark, folder, lambda: run_available(spark, totals, sink, checkpoint), 10)
+
+
+def run_late_window_stats(spark: SparkSession, folder: str, sink: str, checkpoint: str) -> StreamRun:
+    """The four window statistics in event time, one file per batch."""
+    stats = window_stats(dump_stream(spark, folder, 1), "file_time")
+    return _run_late(spark, folder, lambda: run_available(spark, stats, sink, checkpoint), 10)
 
 
 def run_late_popular_lines(spark: SparkSession, folder: str, sink: str, checkpoint: str) -> StreamRun:
-    """Popular lines in event time (``file_time``), one file per batch."""
-    return run_popular_lines(spark, folder, sink, checkpoint, ts="file_time", files_per_trigger=1)
+    """Popular lines in event time, one file per batch."""
+    run = lambda: run_popular_lines(spark, folder, sink, checkpoint, ts="file_time", files_per_trigger=1)
+    return _run_late(spark, folder, run, 5)

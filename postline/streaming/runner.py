@@ -7,24 +7,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-# Progress reports kept per query; the late-row count sums over them.
-PROGRESS_KEPT = "100000"
-
 
 @dataclass
 class StreamRun:
-    """What a finished run left behind: the sink's rows and the number of
-    rows its stateful operators dropped as late.
-
-    Spark counts dropped rows where the state store sees them, after the
-    map-side partial aggregation, so for an aggregation ``late_rows`` counts
-    late partial groups, not input lines; the exact number of late lines of
-    a dump comes from :func:`postline.plans.analyser.late_lines`.
-    """
+    """What a finished run left behind: the sink's rows and, for a stream in
+    event time, the number of input lines dropped as late."""
 
     result: DataFrame
-    late_rows: int
-    batches: int
+    late_lines: int = 0
 
 
 def start_to_parquet(
@@ -41,7 +31,6 @@ def start_to_parquet(
     The file sink records each committed batch in its own log, so a batch
     replayed after a failure is written at most once.
     """
-    df.sparkSession.conf.set("spark.sql.streaming.numRecentProgressUpdates", PROGRESS_KEPT)
     writer = (
         df.writeStream.format("parquet")
         .option("path", sink)
@@ -57,22 +46,10 @@ def start_to_parquet(
     return writer.start()
 
 
-def late_rows(query: StreamingQuery) -> int:
-    """Input rows the query's stateful operators dropped behind the
-    watermark, over its recent batches."""
-    total = 0
-    for progress in query.recentProgress:
-        for op in progress.get("stateOperators", []) if isinstance(progress, dict) else progress.stateOperators:
-            value = op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else op.numRowsDroppedByWatermark
-            total += int(value or 0)
-    return total
-
-
 def run_available(spark: SparkSession, df: DataFrame, sink: str, checkpoint: str, **kwargs) -> StreamRun:
     """Process everything available now, then return the sink's content."""
     query = start_to_parquet(df, sink, checkpoint, **kwargs)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    batches = len(query.recentProgress)
-    return StreamRun(spark.read.schema(df.schema).parquet(sink), late_rows(query), batches)
+    return StreamRun(spark.read.schema(df.schema).parquet(sink))

@@ -14,22 +14,53 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import cache
-from itertools import chain
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import arrow_udf
 from sentencepiece import SentencePieceProcessor
 
+from postline.llm.words import Block, blocks
+
 SPACE = "▁"  # stands for a space inside pieces
-WORDS_KEPT = 400_000
-PAIRS_KEPT = 400_000
-TEXTS_AT_ONCE = 200
+WORDS_KEPT = 2_000_000
+STEPS_KEPT = 250_000
+
+
+class Words:
+    """The ids of the words met so far, found by a 64-bit hash of the word; about 40 bytes each."""
+
+    def __init__(self):
+        self.keys, self.numbers = np.zeros(0, np.uint64), np.zeros(0, np.int32)
+        self.ids, self.starts = array("i"), array("q", [0])
+
+    def missing(self, keys: np.ndarray) -> np.ndarray:
+        """Which of the sorted ``keys`` are new."""
+        if not len(self.keys):
+            return np.ones(len(keys), dtype=bool)
+        return self.keys[np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)] != keys
+
+    def add(self, keys: np.ndarray, encoded: list[list[int]]) -> None:
+        """Add new words by their sorted ``keys``."""
+        first = len(self.starts) - 1
+        for ids in encoded:
+            self.ids.extend(ids)
+            self.starts.append(len(self.ids))
+        at = np.searchsorted(self.keys, keys)
+        self.keys = np.insert(self.keys, at, keys)
+        self.numbers = np.insert(self.numbers, at, np.arange(first, first + len(keys), dtype=np.int32))
+
+    def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the ids of known words start and end."""
+        numbers = self.numbers[np.searchsorted(self.keys, keys)]
+        starts = np.frombuffer(self.starts, np.int64)
+        return starts[numbers], starts[numbers + 1]
 
 
 class PieceEncoder:
@@ -51,16 +82,13 @@ class PieceEncoder:
         self.has_bytes = library.is_byte(self.byte_ids[0])
         self.end_id = library.eos_id()
         self.halves: dict[str, tuple[str, str]] = {}
-        self.automaton = ahocorasick.Automaton()
-        for piece in self.scores:
-            if self.merged(piece) == [piece]:  # others never come out of an encoding
-                self.automaton.add_word(piece, piece)
-        self.automaton.make_automaton()
+        self.whole = {p for p in self.scores if self.merged(p) == [p]}  # others never come out of an encoding
+        self.beginnings = {p[:i] for p in self.whole for i in range(len(p) + 1)}
+        self.steps: dict[str, tuple[str, tuple[str, ...]]] = {}
         self.pairs: dict[tuple[str, str], bool] = {}
-        self.words: dict[str, int] = {}
-        self.forget()
+        self.words = Words()
         # A line break is in no piece of most models; then lines can be cut apart too.
-        self.cut = re.compile(r" *[^ \n]+| +|\n" if not any("\n" in p for p in self.scores) else r" *[^ ]+| +")
+        self.cut_lines = not any("\n" in p for p in self.scores)
 
     def merged(self, text: str) -> list[str]:
         """Byte-pair encoding by its definition: join the neighbours whose joint piece scores highest, the leftmost
@@ -96,31 +124,40 @@ class PieceEncoder:
             else:
                 return True
 
+    def advance(self, text: str) -> tuple[str, tuple[str, ...]]:
+        """The automaton's state after ``text``: its longest end that begins a piece, with the pieces that end here,
+        the longest first."""
+        state = text
+        while state not in self.beginnings:
+            state = state[1:]
+        ending = tuple(state[i:] for i in range(len(state)) if state[i:] in self.whole)
+        if len(self.steps) >= STEPS_KEPT:
+            self.steps.clear()
+        self.steps[text] = state, ending
+        return state, ending
+
     def pieces(self, text: str) -> list[str]:
         """The pieces of a text whose spaces are written as ``SPACE``; characters that no piece has stand alone."""
-        pairs = self.pairs
-        if len(pairs) >= PAIRS_KEPT:
-            pairs.clear()
-        last: list[str] = [""] * (len(text) + 1)
-        for end, piece in self.automaton.iter(text):
-            start = end + 1 - len(piece)
-            if last[end + 1]:
-                continue
-            before = last[start]
-            if start and not before:  # a character that no piece has
-                before = last[start] = text[start - 1]
-            if start:
-                pair = before, piece
+        steps, pairs = self.steps, self.pairs
+        last, state = [""], ""
+        for end, char in enumerate(text, 1):
+            state, ending = steps.get(state + char) or self.advance(state + char)
+            for piece in ending:
+                if end == len(piece):
+                    break
+                pair = last[end - len(piece)], piece
                 fits = pairs.get(pair)
                 if fits is None:
-                    fits = pairs[pair] = self.fits(before, piece)
-                if not fits:
-                    continue
-            last[end + 1] = piece
+                    fits = pairs[pair] = self.fits(*pair)
+                if fits:
+                    break
+            else:
+                piece = char
+            last.append(piece)
         out = []
         end = len(text)
         while end:
-            out.append(last[end] or text[end - 1])
+            out.append(last[end])
             end -= len(out[-1])
         return out[::-1]
 
@@ -135,30 +172,48 @@ class PieceEncoder:
                 out.append(self.unknown_id)
         return out
 
-    def forget(self) -> None:
-        self.words.clear()
-        self.known: list[list[int]] = []
-
-    def encode(self, texts: list[str], add_end: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array, add_end: bool = True) -> tuple[np.ndarray, np.ndarray]:
         """All ids one after the other, and where each text's begin (one more bound at the end)."""
-        if len(self.words) >= WORDS_KEPT:
-            self.forget()
-        out, bounds = [], [0]
-        for text in texts:
-            if text:
-                words = self.cut.findall(" " + text.replace(SPACE, " "))
-                for word in set(words).difference(self.words):
-                    self.words[word] = len(self.known)
-                    self.known.append(self.word_ids(word))
-                known = self.known
-                ids = list(chain.from_iterable([known[i] for i in map(self.words.__getitem__, words)]))
-            else:
-                ids = []
-            if add_end:
-                ids.append(self.end_id)
-            out.append(np.array(ids, dtype=np.int32))
-            bounds.append(bounds[-1] + len(ids))
-        return np.concatenate(out) if out else np.zeros(0, np.int32), np.array(bounds, dtype=np.int64)
+        texts = pc.replace_substring(pc.fill_null(texts.cast(pa.large_string()), ""), SPACE, " ")
+        # The library puts a space before each text that isn't empty.
+        before, none = pa.scalar(" ", pa.large_string()), pa.scalar("", pa.large_string())
+        texts = pc.if_else(pc.equal(texts, none), none, pc.binary_join_element_wise(before, texts, none))
+        out, sizes = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
+        for block in blocks(texts):
+            ids, counts = self._encode_block(block, add_end)
+            out.append(ids)
+            sizes.append(counts)
+        return np.concatenate(out), np.cumsum(np.concatenate(sizes))
+
+    def _encode_block(self, block: Block, add_end: bool) -> tuple[np.ndarray, np.ndarray]:
+        if len(self.words.keys) >= WORDS_KEPT:
+            self.words = Words()
+        if len(self.pairs) >= STEPS_KEPT:
+            self.pairs.clear()
+        space = np.r_[False, block.data == 0x20]
+        first = space[1:] & ~space[:-1]
+        if self.cut_lines:
+            line = np.r_[False, block.data == 0x0A]
+            first |= line[1:] | line[:-1]
+        first[block.bounds[:-1][np.diff(block.bounds) > 0]] = True
+        starts = np.flatnonzero(first)
+        ends = np.r_[starts[1:], len(first)][: len(starts)]
+        keys, example, which = np.unique(block.hashes(starts, ends), return_index=True, return_inverse=True)
+        new = self.words.missing(keys)
+        raw = block.data.tobytes()
+        self.words.add(keys[new], [self.word_ids(raw[starts[i] : ends[i]].decode()) for i in example[new].tolist()])
+
+        begin, end = (x[which] for x in self.words.look_up(keys))
+        # Each text's end is one more word, whose id lies behind all others.
+        known = np.frombuffer(self.words.ids, np.int32) if self.words.ids else np.zeros(0, np.int32)
+        words_before = np.searchsorted(starts, block.bounds)
+        if add_end:
+            begin, end = np.insert(begin, words_before[1:], len(known)), np.insert(end, words_before[1:], len(known) + 1)
+            words_before = words_before + np.arange(len(block) + 1)
+        sizes = end - begin
+        total = np.r_[0, np.cumsum(sizes)]
+        places = np.repeat(begin - total[:-1], sizes) + np.arange(total[-1])
+        return np.append(known, np.int32(self.end_id))[places], np.diff(total[words_before])
 
 
 @cache
@@ -177,35 +232,35 @@ def read_model(path: str | None = None) -> bytes:
         return f.read()
 
 
-def encode(text: Column | str, model: bytes, add_end: bool = True) -> Column:
-    """The text's piece ids as ``array<int>``, with the end id last if ``add_end``."""
+def _ids(texts: pa.Array, model: bytes, add_end: bool) -> pa.ListArray:
+    ids, bounds = _encoder(model).encode(texts, add_end)
+    return pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids))
+
+
+def _texts(ids: pa.ListArray, model: bytes) -> pa.Array:
+    library = _library(model)
+    values, bounds = ids.values.to_numpy(), ids.offsets.to_numpy()
+    return pa.array((library.decode(values[a:b].tolist()) for a, b in zip(bounds[:-1], bounds[1:])), pa.string())
 
-    @arrow_udf(T.ArrayType(T.IntegerType()))
-    def ids(texts: pa.Array) -> pa.Array:
-        encoder = _encoder(model)
-        values, sizes = [], [np.zeros(1, np.int64)]
-        for i in range(0, len(texts), TEXTS_AT_ONCE):
-            found, bounds = encoder.encode(texts[i : i + TEXTS_AT_ONCE].to_pylist(), add_end)
-            values.append(found)
-            sizes.append(np.diff(bounds))
-        bounds = np.cumsum(np.concatenate(sizes)).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate([np.zeros(0, np.int32), *values])))
 
-    return ids(text)
+IDS = T.ArrayType(T.IntegerType())
+
+
+def encode(text: Column | str, model: bytes, add_end: bool = True) -> Column:
+    """The text's piece ids as ``array<int>``, with the end id last if ``add_end``."""
+    return arrow_udf(lambda texts: _ids(texts, model, add_end), IDS)(text)
 
 
 def decode(ids: Column | str, model: bytes) -> Column:
     """The text of each array of piece ids; control ids such as the end leave no text.  Null counts as empty."""
+    return arrow_udf(lambda arrays: _texts(arrays, model), T.StringType())(F.coalesce(ids, F.array().cast(IDS)))
 
-    @arrow_udf(T.StringType())
-    def texts(arrays: pa.Array) -> pa.Array:
-        library = _library(model)
-        return pa.array((library.decode(x.tolist()) for x in _rows(arrays)), pa.string())
 
-    return texts(F.coalesce(ids, F.array().cast("array<int>")))
+def encode_and_decode(text: Column | str, model: bytes, add_end: bool = True) -> Column:
+    """A struct of the text's ``ids`` and the ``text`` that they decode to, in one pass over the data."""
 
+    def both(texts: pa.Array) -> pa.Array:
+        ids = _ids(texts, model, add_end)
+        return pa.StructArray.from_arrays([ids, _texts(ids, model)], names=["ids", "text"])
 
-def _rows(arrays: pa.ListArray):
-    values = arrays.values.to_numpy(zero_copy_only=False)
-    bounds = arrays.offsets.to_numpy()
-    return (values[a:b] for a, b in zip(bounds[:-1], bounds[1:]))
+    return arrow_udf(both, T.StructType([T.StructField("ids", IDS), T.StructField("text", T.StringType())]))(text)

@@ -36,12 +36,13 @@ def host_quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
 def piece_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document encoded to pieces with an end id and decoded again: the number of ids and digests of both."""
     model = piece_tokenizer.read_model()
-    ids = read_table(spark, base_dir, "documents").select("doc_id", piece_tokenizer.encode("text", model).alias("ids"))
-    return ids.select(
+    docs = read_table(spark, base_dir, "documents")
+    done = docs.select("doc_id", piece_tokenizer.encode_and_decode("text", model).alias("done"))
+    return done.select(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join("ids", " ").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(piece_tokenizer.decode("ids", model).cast("binary"), 256).alias("decoded_sha256"),
+        F.size("done.ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join("done.ids", " ").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("done.text").cast("binary"), 256).alias("decoded_sha256"),
     )
 
 

@@ -8,6 +8,7 @@ import os
 import random
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -125,7 +126,7 @@ def test_pieces_are_those_of_the_library(model):
     texts = ["".join(source.choices(known, k=source.randint(1, 12))) for _ in range(3000)]
     texts += ["".join(source.choices("aehinorst  .,1\né", k=40)) for _ in range(3000)]
     texts += [None, "", " ", " " * 50 + "the", "▁ a▁b", "日本語 😀", "\x00", "ab" * 100_000, "<s> </s> <0x0A>"]
-    ids, bounds = own.encode(texts)
+    ids, bounds = own.encode(pa.array(texts))
     for text, a, b in zip(texts, bounds[:-1], bounds[1:]):
         assert ids[a:b].tolist() == library.encode(text or "", add_eos=True)
 

@@ -101,6 +101,7 @@ def blocks(texts: pa.Array, max_bytes: int = BLOCK_BYTES) -> Iterator[Block]:
         own = bounds[first : last + 1]
         yield Block(first, data[own[0] : own[-1]], own - own[0])
         first = last
+    pa.default_memory_pool().release_unused()  # the worker may wait long for its next batch
 
 
 def owner_of(firsts: np.ndarray) -> np.ndarray:

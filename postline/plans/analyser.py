@@ -15,6 +15,8 @@ Each ``analyse_*`` job takes ``(spark, base_dir)`` and reads ``dump_lines``.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -414,3 +416,66 @@ def late_per_file(
     return marked.join(late, "file_name", "left").select(
         "file_name", "arrived_at", "watermark", "n_kept", F.coalesce(F.col("n_late"), F.lit(0)).cast("bigint").alias("n_late")
     )
+
+
+# -- choosing a sample ------------------------------------------------------------
+
+SAMPLE_DENOMINATORS = (2, 4, 8, 16)
+
+
+def _window_answers(lines: DataFrame, scale: int = 1) -> DataFrame:
+    """One row per operation and window: ``operation, window_start, answer``; total lengths are scaled up."""
+    stats = window_summary(lines).select(
+        "window_start",
+        F.explode(
+            F.create_map(
+                F.lit("average"), F.col("avg_char_mean"),
+                F.lit("max"), F.col("max_char_sum").cast("double"),
+                F.lit("sum"), (F.col("total_length") * scale).cast("double"),
+                F.lit("stdev"), F.col("rms_deviation"),
+            )
+        ).alias("operation", "answer"),
+    )
+    medians = batch_median(lines).select("window_start", F.lit("median").alias("operation"), F.col("median_char_mean").alias("answer"))
+    return stats.unionByName(medians)
+
+
+def sampling_errors(lines: DataFrame, denominators: tuple[int, ...] = SAMPLE_DENOMINATORS) -> DataFrame:
+    """How far each operation's answers on a one-in-``n`` sample lie from those on all lines.
+
+    ``operation, denominator, windows, missed, mean_error, max_error``: ``missed`` counts the windows without a sampled
+    line; over the others the error is the relative distance of the answers.  For ``count`` it is the share of the most
+    repeated lines that the sample's own list lacks.
+    """
+    full = _window_answers(prepare(lines)).withColumnRenamed("answer", "full")
+    top = popular_lines(prepare(lines)).select("window_start", "key")
+    sizes = top.groupBy("window_start").agg(F.count(F.lit(1)).alias("size"))
+    parts = []
+    for n in denominators:
+        sample = prepare(lines, n)
+        answers = full.join(_window_answers(sample, n), ["operation", "window_start"], "left")
+        error = F.when(F.col("answer") == F.col("full"), 0.0).otherwise(
+            F.try_divide(F.abs(F.col("answer") - F.col("full")), F.abs("full"))
+        )
+        errors = answers.select("operation", error.alias("error"))
+        found = popular_lines(sample).select("window_start", "key")
+        both = top.join(found, ["window_start", "key"]).groupBy("window_start").agg(F.count(F.lit(1)).alias("both"))
+        seen = sizes.join(found.select("window_start").distinct().withColumn("seen", F.lit(True)), "window_start", "left")
+        share = 1 - F.coalesce("both", F.lit(0)) / F.col("size")
+        lists = seen.join(both, "window_start", "left").select(F.lit("count").alias("operation"), F.when(F.col("seen"), share).alias("error"))
+        parts.append(errors.unionByName(lists).withColumn("denominator", F.lit(n)))
+    return (
+        reduce(DataFrame.unionByName, parts)
+        .groupBy("operation", "denominator")
+        .agg(
+            F.count(F.lit(1)).alias("windows"),
+            F.sum(F.col("error").isNull().cast("bigint")).alias("missed"),
+            F.avg("error").alias("mean_error"),
+            F.max("error").alias("max_error"),
+        )
+    )
+
+
+def sampling_error(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The errors of samples of one line in 2, 4, 8 and 16."""
+    return sampling_errors(dump_lines(spark, base_dir))

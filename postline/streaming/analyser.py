@@ -4,9 +4,8 @@ Each landed file holds the lines of one dump file, and the file source picks
 files up in modification-time order.  Every stream keeps lines longer than
 three UTF-16 units, stamps them with an event time and aggregates per window
 in append mode: a window is written once, whole, when the watermark passes
-its end, so the sink only ever grows.  Top-k ranking is not a streaming
-operator; the keyed window counts land in the sink and are ranked when read,
-with the same ranking as the table job.
+its end, so the sink only ever grows.  Ranked results and report
+texts are made and written batch by batch as windows close.
 """
 
 from __future__ import annotations
@@ -21,9 +20,10 @@ from postline.functions.text import DEVIATION_CENTER, hashtags
 from postline.operators.features import with_text_features
 from postline.operators.prepare import filter_min_length
 from postline.operators.ranking import top_k_with_total
-from postline.plans.analyser import late_per_file
+from postline.operators.reports import popular_lines_report
+from postline.plans.analyser import OPERATIONS, late_per_file, prepare
 from postline.sources.files import stream_landed_table
-from postline.streaming.runner import StreamRun, run_available
+from postline.streaming.runner import StreamRun, run_available, run_closed_windows
 
 # How far event time may run behind the newest line before its window closes.
 WATERMARK_DELAY = "10 seconds"
@@ -109,19 +109,77 @@ def sliding_tag_counts(lines: DataFrame, ts: str = "arrived_at", size: int = 60,
 def run_popular_lines(
     spark: SparkSession, folder: str, sink: str, checkpoint: str, ts: str = "arrived_at", files_per_trigger: int | None = FILES_PER_TRIGGER
 ) -> StreamRun:
-    """Stream the sliding line counts into ``sink``; the result ranks the
-    closed windows' counts, ten per window with the distinct total."""
-    run = run_available(spark, sliding_line_counts(dump_stream(spark, folder, files_per_trigger), ts), sink, checkpoint)
-    run.result = top_k_with_total(run.result, key="key", total="distinct_keys", k=10)
-    return run
+    """Stream the sliding line counts; as windows close, their ten most
+    repeated lines and distinct totals go to ``sink``, and so does the report
+    that lists them (``run_popular_lines_report`` returns it)."""
+    return StreamRun(_popular(spark, folder, sink, checkpoint, ts, files_per_trigger)["ranked"])
+
+
+def run_popular_lines_report(spark: SparkSession, folder: str, sink: str, checkpoint: str) -> StreamRun:
+    """The report text of each sliding window, written as the window closes."""
+    return StreamRun(_popular(spark, folder, sink, checkpoint)["report"])
+
+
+def _popular(
+    spark: SparkSession, folder: str, sink: str, checkpoint: str, ts: str = "arrived_at", files_per_trigger: int | None = FILES_PER_TRIGGER
+) -> dict[str, DataFrame]:
+    counts = sliding_line_counts(dump_stream(spark, folder, files_per_trigger), ts)
+    outputs = {"ranked": top_k_with_total, "report": lambda closed: popular_lines_report(top_k_with_total(closed))}
+    return run_closed_windows(spark, counts, outputs, sink, checkpoint)
 
 
 def run_hashtag_trends(spark: SparkSession, folder: str, sink: str, checkpoint: str, size: int = 60) -> StreamRun:
-    """Stream sliding hashtag counts into ``sink``; the result is the ten
-    heaviest tags per closed window with the distinct total."""
-    run = run_available(spark, sliding_tag_counts(dump_stream(spark, folder), size=size), sink, checkpoint)
-    run.result = top_k_with_total(run.result, key="tag", total="distinct_tags", k=10)
-    return run
+    """Stream sliding hashtag counts; as windows close, their ten heaviest
+    tags and distinct totals go to ``sink``."""
+    outputs = {"ranked": lambda closed: top_k_with_total(closed, key="tag", total="distinct_tags")}
+    return StreamRun(run_closed_windows(spark, sliding_tag_counts(dump_stream(spark, folder), size=size), outputs, sink, checkpoint)["ranked"])
+
+
+# Which column of the window statistics answers each operation.
+STATISTICS = {"average": "avg_char_mean", "max": "max_char_sum", "sum": "total_length", "stdev": "rms_deviation"}
+
+
+def operation_rows(closed: DataFrame, operation: str) -> DataFrame:
+    """An operation's closed windows as ``operation, window_start, window_end, rank, key, n, value``."""
+    if operation == "count":
+        rows = top_k_with_total(closed).withColumn("value", F.col("distinct_keys"))
+    else:
+        if operation == "median":
+            values = [F.col(f"{name}_char_mean") for name in ("min", "median", "max")]
+        else:
+            values = [F.col(STATISTICS.get(operation, "mean_char_mean")).cast("double")]
+        rows = closed.select("window_start", "window_end", "n", F.posexplode(F.array(*values)).alias("place", "value"))
+        rows = rows.withColumn("rank", F.col("place") + 1).withColumn("key", F.lit(None).cast("string"))
+    return rows.select(
+        F.lit(operation).alias("operation"), "window_start", "window_end", "rank", "key", "n", F.col("value").cast("double").alias("value")
+    )
+
+
+def operation_report(rows: DataFrame) -> DataFrame:
+    """Report text of an operation's windows: ``operation, window_start, line_no, line``."""
+    line = F.when(F.col("key").isNotNull(), F.format_string("(%d,%s)", "n", "key")).otherwise(F.format_string("%s: %f", "operation", "value"))
+    return rows.select("operation", "window_start", F.col("rank").alias("line_no"), line.alias("line"))
+
+
+def run_analyse(
+    spark: SparkSession, folder: str, sink: str, checkpoint: str, operation: str, sample_n: int = 1, partitions: int | None = None
+) -> StreamRun:
+    """One named operation over a repeatable sample of one line in ``sample_n``, its lines spread over ``partitions``.
+
+    As windows close, their rows and their report text go to ``sink``.
+    """
+    if operation not in OPERATIONS:
+        raise ValueError(f"unknown operation {operation!r}; expected one of {', '.join(OPERATIONS)}")
+    lines = prepare(dump_stream(spark, folder), sample_n, partitions)
+    if operation == "count":
+        windows = sliding_line_counts(lines)
+    else:
+        windows = window_stats(lines) if operation in STATISTICS else batch_median(lines)
+    outputs = {
+        "rows": lambda closed: operation_rows(closed, operation),
+        "report": lambda closed: operation_report(operation_rows(closed, operation)),
+    }
+    return StreamRun(run_closed_windows(spark, windows, outputs, sink, checkpoint)["rows"])
 
 
 def run_window_stats(spark: SparkSession, folder: str, sink: str, checkpoint: str) -> StreamRun:

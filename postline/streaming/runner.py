@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,3 +55,49 @@ def run_available(spark: SparkSession, df: DataFrame, sink: str, checkpoint: str
     if query.exception() is not None:
         raise query.exception()
     return StreamRun(spark.read.schema(df.schema).parquet(sink))
+
+
+def _complete(spark: SparkSession, folder: str) -> dict[int, str]:
+    """Per batch number, the first of its results that was written whole."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{folder}/batch-*/*/_SUCCESS")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found: dict[int, str] = {}
+    for status in sorted(fs.globStatus(pattern) or [], key=lambda s: str(s.getPath())):
+        path = status.getPath().getParent()
+        found.setdefault(int(path.getParent().getName().removeprefix("batch-")), str(path))
+    return found
+
+
+def run_closed_windows(
+    spark: SparkSession,
+    windows: DataFrame,
+    outputs: dict[str, Callable[[DataFrame], DataFrame]],
+    sink: str,
+    checkpoint: str,
+) -> dict[str, DataFrame]:
+    """Stream ``windows`` in append mode and, as windows close, write what each of the ``outputs`` makes of them to the
+    folder of its name below ``sink``.  Returns the folders' contents.
+
+    A batch that is replayed after a failure skips the outputs it had written whole, so each window is written once.
+    """
+
+    def write(closed: DataFrame, number: int) -> None:
+        closed.persist()  # every output reads it, and the state behind it may be read only once
+        if not closed.isEmpty():
+            for name, make in outputs.items():
+                if number not in _complete(spark, f"{sink}/{name}"):
+                    make(closed).write.parquet(f"{sink}/{name}/batch-{number}/{uuid.uuid4().hex}")
+        closed.unpersist()
+
+    query = (
+        windows.writeStream.foreachBatch(write)
+        .option("checkpointLocation", checkpoint)
+        .outputMode("append")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    shape = spark.createDataFrame([], windows.schema)
+    written = {name: list(_complete(spark, f"{sink}/{name}").values()) for name in outputs}
+    return {name: spark.read.parquet(*written[name]) if written[name] else make(shape) for name, make in outputs.items()}

@@ -4,10 +4,8 @@
   set by its accuracy.
 - Distinct counts merge fixed-size HyperLogLog sketches built per pane, so a
   sliding window unions a few sketches instead of re-reading its rows.
-- Heavy hitters keep, per pane, only keys heavier than a fraction ``eps`` of
-  the pane's rows (at most ``1/eps`` keys).  A window's estimate is the sum of
-  its panes' kept counts, which undercounts a key by at most ``eps`` times
-  the window's rows.
+- Heavy hitters come from frequency sketches of a fixed number of keys.  An
+  estimate is off by at most 3.5 / 4096 of the window's rows.
 """
 
 from __future__ import annotations
@@ -26,8 +24,8 @@ MEDIAN_ACCURACY = 10_000
 # 1.04 / sqrt(2**HLL_LG_K), 0.4% at 16.
 HLL_LG_K = 16
 
-# Heavy hitters: a pane keeps keys above this share of its rows.
-HEAVY_EPS = 0.005
+# Keys that a frequency sketch tracks; it then has 4096 places.
+TRACKED_KEYS = 3000
 
 
 def approx_median(df: DataFrame, ts: str, value: str, seconds: int = 5, accuracy: int = MEDIAN_ACCURACY) -> DataFrame:
@@ -61,22 +59,21 @@ def approx_distinct(df: DataFrame, ts: str, key: str, size: int = 10, slide: int
 
 
 def heavy_hitters(
-    df: DataFrame, ts: str, key: str, size: int, slide: int, k: int = 10, eps: float = HEAVY_EPS, key_name: str = "key"
+    df: DataFrame, ts: str, key: str, size: int, slide: int, k: int = 10, tracked: int = TRACKED_KEYS, key_name: str = "key"
 ) -> DataFrame:
     """Approximate top ``k`` keys per sliding window with estimated counts.
 
-    Each estimate is at most the true count and at least the true count minus
-    ``eps`` times the window's rows.
+    Each pane keeps one frequency sketch of at most ``tracked`` keys, and a
+    window combines its panes' sketches, so neither ever holds all keys.
     """
-    pane_counts = df.select(bucket_start(ts, slide).alias("pane"), F.col(key).alias(key_name)).groupBy(
-        "pane", key_name
-    ).agg(F.count(F.lit(1)).alias("n"))
-    pane_rows = pane_counts.groupBy("pane").agg(F.sum("n").alias("pane_rows"))
-    heavy = pane_counts.join(pane_rows, "pane").where(F.col("n") > F.col("pane_rows") * F.lit(eps))
-    windows = (
-        heavy.select(F.explode(sliding_starts("pane", size, slide)).alias("window_start"), key_name, "n")
-        .groupBy("window_start", key_name)
-        .agg(F.sum("n").cast("bigint").alias("n_estimate"))
-        .withColumn("window_end", shift("window_start", size))
+    panes = df.groupBy(bucket_start(ts, slide).alias("pane")).agg(
+        F.expr(f"approx_top_k_accumulate(`{key}`, {tracked})").alias("sketch")
     )
-    return rank_by_count(windows, key=key_name, count="n_estimate", k=k)
+    windows = panes.select(F.explode(sliding_starts("pane", size, slide)).alias("window_start"), "sketch")
+    best = windows.groupBy("window_start").agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"))
+    rows = best.select(
+        "window_start",
+        shift("window_start", size).alias("window_end"),
+        F.explode(F.expr(f"approx_top_k_estimate(sketch, {k})")).alias("found"),
+    ).select("window_start", "window_end", F.col("found.item").alias(key_name), F.col("found.count").alias("n_estimate"))
+    return rank_by_count(rows, key=key_name, count="n_estimate", k=k)

@@ -4,6 +4,8 @@ Ranks use ``row_number`` over the window with a total order (count
 descending, then key in ascending code-point order), so results are
 deterministic.  With a rank limit Spark plans a ``WindowGroupLimit`` that
 keeps only the best ``k`` rows per window before and after the shuffle.
+Without one, the rows of all windows are sorted together, so that a window
+with very many keys is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -11,15 +13,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-
+from postline.operators.windows import with_positions
 
 def rank_by_count(counts: DataFrame, key: str = "key", count: str = "n", k: int | None = None) -> DataFrame:
     """Rank every key of each window by ``count`` descending, ties by key
     ascending (binary strings compare by code point)."""
-    order = Window.partitionBy("window_start").orderBy(F.col(count).desc(), F.col(key).asc())
-    ranked = counts.withColumn("rank", F.row_number().over(order).cast("int"))
-    if k is not None:
-        ranked = ranked.where(F.col("rank") <= k)
+    order = F.col(count).desc(), F.col(key).asc()
+    if k is None:
+        ranked = with_positions(counts, "window_start", *order).withColumnRenamed("pos", "rank")
+    else:
+        rank = F.row_number().over(Window.partitionBy("window_start").orderBy(*order))
+        ranked = counts.withColumn("rank", rank.cast("int")).where(F.col("rank") <= k)
     return ranked.select("window_start", "window_end", "rank", key, count)
 
 

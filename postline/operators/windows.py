@@ -93,16 +93,17 @@ def running_total(volume: DataFrame, order: str = "window_start", value: str = "
     )
 
 
-def ordered_positions(df: DataFrame, group: str, value: str) -> DataFrame:
-    """Each row's 1-based position by ascending ``value`` within ``group``.
+def with_positions(df: DataFrame, group: str, *order) -> DataFrame:
+    """Add each row's 1-based position ``pos`` within ``group`` by the columns
+    ``order``, and the group's number of rows ``n_rows``.
 
-    The rows are range-partitioned and sorted on ``(group, value)``, so a
+    The rows are range-partitioned and sorted on the group and the order, so a
     large group is spread over many tasks instead of one.  Each task's rows
     get increasing ids; per ``(group, task)`` counts, prefixed within each
     group, turn them into positions.  Only the small count table is joined
-    back.  Equal values may take their positions in any order.
+    back.  Equal rows may take their positions in any order.
     """
-    ordered = df.select(group, value).orderBy(group, value).withColumn("_id", F.monotonically_increasing_id())
+    ordered = df.orderBy(group, *order).withColumn("_id", F.monotonically_increasing_id())
     ordered = ordered.withColumn("_task", F.shiftright("_id", 33))
     spans = ordered.groupBy(group, "_task").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_rows"))
     before = Window.partitionBy(group).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
@@ -114,13 +115,18 @@ def ordered_positions(df: DataFrame, group: str, value: str) -> DataFrame:
         F.sum("_rows").over(Window.partitionBy(group)).alias("_n"),
     )
     return ordered.join(spans, [group, "_task"]).select(
-        group,
+        *df.columns,
         (F.col("_offset") + F.col("_id") - F.col("_first") + 1).cast("int").alias("pos"),
-        F.col("_n").cast("bigint").alias("n"),
-        value,
+        F.col("_n").cast("bigint").alias("n_rows"),
     )
 
 
+def ordered_positions(df: DataFrame, group: str, value: str) -> DataFrame:
+    """Each value's 1-based position by ascending ``value`` within ``group``,
+    with the group's size ``n``."""
+    return with_positions(df.select(group, value), group, value).select(group, "pos", F.col("n_rows").alias("n"), value)
+
+
 def exact_median_stats(df: DataFrame, group: str, value: str) -> DataFrame:
     """``n``, minimum, exact median and maximum of ``value`` per ``group``.
 

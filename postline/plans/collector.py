@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postline.functions.posts import POST_COLUMNS
+from postline.functions.time import bucket_start
 from postline.operators.keywords import phrase_volume, track_keywords
 from postline.operators.posts import (
     batch_volume,
@@ -206,16 +207,22 @@ def collect_posts_to_dump_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return dump(spark, kept.select("text"), scratch_dir(spark, "dump"))
 
 
-def post_lines(posts: DataFrame) -> DataFrame:
-    """The analyser's lines of a post stream: each post once, cut into its
-    lines, each line timed by the post's first delivery."""
-    once = first_deliveries(posts.select("post_id", "received_at", "text"))
-    return split_lines(once).select(
-        "post_id", "line_no", F.col("received_at").alias("ts"), F.col("text").alias("value")
-    )
+def post_lines(spark: SparkSession, posts: DataFrame, folder: str, seconds: int = 5) -> DataFrame:
+    """The analyser's lines of a post stream, by way of a text dump.
+
+    Each post's text is appended once to the dump, in the folder of the five
+    seconds in which its first delivery arrived; a line read back has the
+    start of these as its time ``ts``.
+    """
+    once = first_deliveries(posts.select("post_id", "received_at", "text")).where(F.col("text").isNotNull())
+    timed = once.select(F.unix_millis(bucket_start("received_at", seconds)).alias("arrived_ms"), F.col("text").alias("value"))
+    timed.repartition("arrived_ms").write.partitionBy("arrived_ms").text(folder)
+    lines = spark.read.schema("value string, arrived_ms bigint").text(folder)
+    return lines.select(F.timestamp_millis("arrived_ms").alias("ts"), "value")
 
 
 def popular_post_lines_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Collector to analyser: the most repeated post lines per sliding
     window, by arrival."""
-    return popular_lines(filter_min_length(post_lines(_posts(spark, base_dir)), "value"))
+    lines = post_lines(spark, _posts(spark, base_dir), scratch_dir(spark, "dump"))
+    return popular_lines(filter_min_length(lines, "value"))

@@ -5,23 +5,32 @@ from __future__ import annotations
 
 import math
 
+import pytest
+
+from postline.operators.windows import sliding_key_counts
 from postline.plans import analyser
 
 
-def test_approx_popular_lines_within_bounds(spark, small_dir):
-    exact = analyser.window_key_counts(spark, small_dir).toPandas()
-    approx = analyser.approx_popular_lines(spark, small_dir).toPandas()
+@pytest.mark.parametrize("key", ["key", "tag"])
+def test_heaviest_keys_within_bounds(spark, small_dir, key):
+    if key == "key":
+        exact = analyser.window_key_counts(spark, small_dir).toPandas()
+        approx = analyser.approx_popular_lines(spark, small_dir).toPandas()
+    else:
+        tags = analyser.tag_occurrences(analyser.dump_lines(spark, small_dir))
+        exact = sliding_key_counts(tags, "ts", "tag", 60, 5, key_name="tag").toPandas()
+        approx = analyser.approx_top_hashtags_60s(spark, small_dir).toPandas()
     for start, group in exact.groupby("window_start"):
         total = group["n"].sum()
-        truth = dict(zip(group["key"], group["n"]))
+        truth = dict(zip(group[key], group["n"]))
         got = approx[approx["window_start"] == start]
         assert len(got) <= 10
-        for key, est in zip(got["key"], got["n_estimate"]):
-            assert abs(est - truth[key]) <= 0.01 * total
+        for found, est in zip(got[key], got["n_estimate"]):
+            assert abs(est - truth[found]) <= 0.01 * total
         counts = sorted(truth.values(), reverse=True)
         c10 = counts[9] if len(counts) >= 10 else 0
         must = {k for k, n in truth.items() if n > c10 + 0.02 * total}
-        assert must <= set(got["key"])
+        assert must <= set(got[key])
 
 
 def test_approx_distinct_within_five_percent(spark, small_dir):

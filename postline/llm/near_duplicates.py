@@ -37,6 +37,7 @@ BANDS, BAND_BUCKETS = 36, 5
 BUCKETS = BANDS * BAND_BUCKETS
 MANTISSA_BITS = 10
 BLOCK_MEMBERS = 512
+PAIRS_AT_ONCE = 500
 # The chance that two different smallest hashes look alike once shortened.
 CHANCE = 0.18 / 2**MANTISSA_BITS
 # Five standard deviations of the estimate below 0.8 and 0.6.
@@ -144,11 +145,12 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int, id_co
 
     @arrow_udf(T.BooleanType())
     def similar(left: pa.Array, right: pa.Array) -> pa.Array:
-        sides = [side.dictionary_encode() for side in (left, right)]
-        sets = [[s for block in blocks(side.dictionary) for s in shingle_sets(block, size)] for side in sides]
         out = []
-        for i, j in zip(*(side.indices.to_pylist() for side in sides)):
-            out.append(_similar(sets[0][i], sets[1][j], percent))
+        for at in range(0, len(left), PAIRS_AT_ONCE):
+            sides = [side[at : at + PAIRS_AT_ONCE].dictionary_encode() for side in (left, right)]
+            sets = [[s for block in blocks(side.dictionary) for s in shingle_sets(block, size)] for side in sides]
+            for i, j in zip(*(side.indices.to_pylist() for side in sides)):
+                out.append(_similar(sets[0][i], sets[1][j], percent))
         return pa.array(out, pa.bool_())
 
     texts = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
@@ -172,12 +174,13 @@ def _links_inside(members: DataFrame, heads: DataFrame, docs: DataFrame, size: i
         for column in np.ascontiguousarray(rows.T):
             agreeing += column[:, None] == column
         component = dict(enumerate(cell["component"].to_pylist()))
-        first, second = np.nonzero(np.triu(_likeness(agreeing) >= MAYBE_SIMILAR, 1))
+        alike = np.triu((_likeness(np.arange(BUCKETS + 1)) >= MAYBE_SIMILAR)[agreeing], 1)
         keys = _keys(rows)
-        shared = keys[first] == keys[second]
-        here = keys[first, shared.argmax(axis=1)] == band
-        here &= (blocks_of[first] != blocks_of[second]) | (cell["low"][0].as_py() == cell["high"][0].as_py())
-        first, second = first[here], second[here]
+        for earlier in range(int(np.argmax(keys[0] == band))):
+            alike &= keys[:, earlier, None] != keys[:, earlier]
+        if cell["low"][0].as_py() != cell["high"][0].as_py():
+            alike &= blocks_of[:, None] != blocks_of
+        first, second = np.nonzero(alike)
         order = np.argsort(-agreeing[first, second].astype(np.int16), kind="stable")
 
         parent = {c: c for c in component.values()}

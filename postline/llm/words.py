@@ -7,6 +7,7 @@ longer block.  Null texts have no words.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -86,6 +87,16 @@ class Block:
         return sums[self.bounds[1:]] - sums[self.bounds[:-1]]
 
 
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+
+
+def give_back_memory() -> None:
+    """Return what this process has freed to the system, as it may wait long for its next batch."""
+    pa.default_memory_pool().release_unused()
+    if _trim is not None:
+        _trim(0)
+
+
 def blocks(texts: pa.Array, max_bytes: int = BLOCK_BYTES) -> Iterator[Block]:
     """The texts of an Arrow string array in blocks, in order."""
     texts = texts.cast(pa.large_string())
@@ -101,7 +112,7 @@ def blocks(texts: pa.Array, max_bytes: int = BLOCK_BYTES) -> Iterator[Block]:
         own = bounds[first : last + 1]
         yield Block(first, data[own[0] : own[-1]], own - own[0])
         first = last
-    pa.default_memory_pool().release_unused()  # the worker may wait long for its next batch
+    give_back_memory()
 
 
 def owner_of(firsts: np.ndarray) -> np.ndarray:

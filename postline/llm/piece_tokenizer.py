@@ -31,6 +31,7 @@ from postline.llm.words import Block, blocks
 SPACE = "▁"  # stands for a space inside pieces
 WORDS_KEPT = 2_000_000
 STEPS_KEPT = 250_000
+TEXTS_AT_ONCE = 1000
 
 
 class Words:
@@ -174,15 +175,17 @@ class PieceEncoder:
 
     def encode(self, texts: pa.Array, add_end: bool = True) -> tuple[np.ndarray, np.ndarray]:
         """All ids one after the other, and where each text's begin (one more bound at the end)."""
-        texts = pc.replace_substring(pc.fill_null(texts.cast(pa.large_string()), ""), SPACE, " ")
-        # The library puts a space before each text that isn't empty.
         before, none = pa.scalar(" ", pa.large_string()), pa.scalar("", pa.large_string())
-        texts = pc.if_else(pc.equal(texts, none), none, pc.binary_join_element_wise(before, texts, none))
         out, sizes = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
-        for block in blocks(texts):
-            ids, counts = self._encode_block(block, add_end)
-            out.append(ids)
-            sizes.append(counts)
+        for at in range(0, len(texts), TEXTS_AT_ONCE):
+            part = pc.fill_null(texts[at : at + TEXTS_AT_ONCE].cast(pa.large_string()), "")
+            part = pc.replace_substring(part, SPACE, " ")
+            # The library puts a space before each text that isn't empty.
+            part = pc.if_else(pc.equal(part, none), none, pc.binary_join_element_wise(before, part, none))
+            for block in blocks(part):
+                ids, counts = self._encode_block(block, add_end)
+                out.append(ids)
+                sizes.append(counts)
         return np.concatenate(out), np.cumsum(np.concatenate(sizes))
 
     def _encode_block(self, block: Block, add_end: bool) -> tuple[np.ndarray, np.ndarray]:

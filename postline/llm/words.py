@@ -1,7 +1,7 @@
 """Words of texts as numpy arrays, for use inside Arrow batches.
 
 A word is a run of bytes other than space and ``\\x09``-``\\x0D``.  Texts are read from Arrow's own buffers in
-blocks of about a megabyte, so memory stays small whatever the batch holds; only a single longer text makes a
+blocks of a quarter of a megabyte, so memory stays small whatever the batch holds; only a single longer text makes a
 longer block.  Null texts have no words.
 """
 
@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True

@@ -127,3 +127,11 @@ def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     for k in range(size):
         total = total * np.uint64(0xD6E8FEB86659FD93) + hashes[k : k + n]
     return mix(total)
+
+
+def long_window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
+    """As :func:`window_hashes` by other values, in a time that does not grow with ``size``."""
+    sums = np.zeros(len(hashes) + 1, dtype=np.uint64)
+    np.cumsum(hashes * _power_table(_BASE, len(hashes)), out=sums[1:])
+    n = max(len(hashes) - size + 1, 0)
+    return mix((sums[size : size + n] - sums[:n]) * _power_table(_BASE_INVERSE, n))

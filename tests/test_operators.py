@@ -125,6 +125,13 @@ def test_keyword_terms_ignore_case_and_punctuation(spark):
     assert volume == {1: 2, 2: 2}
 
 
+def test_each_delivery_is_judged_by_its_own_text(spark):
+    rows = [(1, "flash sale"), (1, None), (1, "sold out"), (None, "Sale: flash")]
+    posts = spark.createDataFrame(rows, "post_id long, text string")
+    phrases = spark.createDataFrame([(1, "Flash Sale")], "phrase_id long, phrase string")
+    assert {tuple(r) for r in track_keywords(posts, phrases).collect()} == {rows[0], rows[3]}
+
+
 def test_no_phrase_keeps_every_post(spark):
     posts = _posts(spark, [(1, _ts(0), _ts(1), 7, "en", "anything", None)])
     phrases = spark.createDataFrame([(1, " - ", _ts(-99))], "phrase_id long, phrase string, added_at timestamp")

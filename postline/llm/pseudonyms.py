@@ -7,7 +7,7 @@ document, also when they are spaced differently; and different values never shar
 reverse it; nobody else can.
 
 Replaced are: payment cards with a right check digit, bank accounts (IBAN) with right check digits, social security
-numbers, phone numbers, dates from 1900 to 2099, e-mail addresses, IPv4 addresses, access keys, and values given as
+numbers, phone numbers, dates from 1900 to 2099 (in digits, or with an English month name), e-mail addresses, IPv4 addresses, access keys, and values given as
 a password, token, secret or API key.  Numbers that fail their check stay as they are.  A null text stays null.
 """
 
@@ -26,20 +26,25 @@ from pyspark.sql.functions import arrow_udf
 
 ROUNDS = 8
 
+MONTHS = "January February March April May June July August September October November December".split()
+# Names in full or cut to three letters, and "Sept".
+_MONTH = "(?i:" + "|".join([*MONTHS, "Sept", *(m[:3] for m in MONTHS)]) + r")\b\.?"
+
 PATTERN = re.compile(
     r"""
     (?P<email>(?<![\w.+-])[\w.+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)
   | (?P<iban>(?<!\w)[A-Z]{2}\d\d(?:\ ?[A-Z0-9]{4}){2,7}(?:\ ?[A-Z0-9]{1,3})?(?!\w))
   | (?<!\w)(?:AKIA|ASIA|ghp_|sk-)(?P<access_key>[A-Za-z0-9]{16,})
   | (?i:pass(?:word|wd)|token|secret|api[_-]?key)\ ?[=:]\ ?["']?(?P<secret>[A-Za-z0-9_+/.-]{6,})
-  | (?P<iso_date>(?<![\w-])(?:19|20)\d\d-\d\d-\d\d(?![\w-]))
-  | (?P<date>(?<![\w./])\d\d(?P<mark>[./])\d\d(?P=mark)(?:19|20)\d\d(?!\w))
+  | (?P<iso_date>(?<![\w./-])(?:19|20)\d\d(?P<iso_mark>[./-])\d{1,2}(?P=iso_mark)\d{1,2}(?:(?=T\d)|(?![\w-])))
+  | (?P<date>(?<![\w./])\d{1,2}(?P<mark>[./-])\d{1,2}(?P=mark)(?:19|20)\d\d(?!\w))
+  | (?P<written_date>(?<!\w)(?:MONTH\s*\d{1,2}(?:st|nd|rd|th)?\b|\d{1,2}(?:st|nd|rd|th)?\s+(?:of\s+)?MONTH),?\s*(?:19|20)\d\d(?!\w))
   | (?P<ssn>(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-]))
   | (?P<ip>(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d))
   | (?P<card>(?<![\w-])(?:\d{13,19}|\d{4}(?P<gap>[ -])\d{4}(?P=gap)\d{4}(?P=gap)\d{4}|\d{4}[ ]\d{6}[ ]\d{5})(?!\w))
   | (?:(?<!\w)\+\d{1,3}[ .-]?)?(?P<phone>(?<![\w(])(?:\(\d{3}\)[ ]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w))
   | (?<!\w)\+\d{1,2}[ .-]?(?P<phone_abroad>\d(?:[ .-]?\d){6,12})(?!\w)
-    """,
+    """.replace("MONTH", _MONTH),
     re.VERBOSE,
 )
 # Every value above holds a digit, an at sign, or follows one of these marks.
@@ -125,10 +130,28 @@ def _iban_rest(text: str) -> int:
     return int("".join(str(int(c, 36)) for c in text[4:] + text[:4])) % 97
 
 
-def _iban(text: str, key: bytes) -> str | None:
+# Characters of an account number by country.
+_BY_LENGTH = """
+15 NO|16 BE|18 DK FI FK FO GL NL SD|19 MK SI|20 AT BA EE KZ LT LU MN XK|21 CH HR LI LV|22 BG BH CR DE GB GE IE ME RS VA
+23 AE GI IL IQ OM SO TL|24 AD CZ ES MD PK RO SA SE SK TN VG|25 LY PT ST|26 IS TR|27 BI DJ FR GR IT MC MR SM
+28 AL AZ BY CY DO GT HN HU LB NI PL SV|29 BR EG PS QA UA|30 JO KW MU YE|31 MT SC|32 LC|33 RU
+"""
+IBAN_LENGTHS = {c: int(n) for n, *countries in map(str.split, re.split(r"[|\n]", _BY_LENGTH.strip())) for c in countries}
+
+
+def _account(text: str) -> str | None:
+    """The account number that ``text`` begins with; a word in capitals may follow it."""
+    ends = [i + 1 for i, c in enumerate(text) if c != " "]
+    for length in (IBAN_LENGTHS.get(text[:2], 0), len(ends)):
+        if 15 <= length <= min(len(ends), 34):
+            end = ends[length - 1]
+            if text[end : end + 1] in ("", " ") and _iban_rest(text[:end].replace(" ", "")) == 1:
+                return text[:end]
+    return None
+
+
+def _iban(text: str, key: bytes) -> str:
     plain = text.replace(" ", "")
-    if not 15 <= len(plain) <= 34 or _iban_rest(plain) != 1:
-        return None
     account = _characters(plain[4:], key, f"iban{plain[:2]}")
     new = iter(f"{plain[:2]}{98 - _iban_rest(plain[:2] + '00' + account):02d}{account}")
     return "".join(c if c == " " else next(new) for c in text)
@@ -157,22 +180,48 @@ def _new_day(day: int, key: bytes, allowed: Callable[[int], bool] = lambda v: Tr
     return date.fromordinal(FIRST_DAY + permute(day, LAST_DAY - FIRST_DAY + 1, key, "date", allowed))
 
 
+def _in_digits(parts: list[str], new: list[int], mark: str) -> str:
+    """``new`` with as many digits as ``parts``, or without leading zeros if one of those has a single digit."""
+    width = min(map(len, parts))
+    return mark.join(f"{n:0{width}d}" for n in new)
+
+
 def _iso_date(text: str, key: bytes) -> str | None:
-    day = _day(text[:4], text[5:7], text[8:])
-    return None if day is None else _new_day(day, key).isoformat()
+    mark = text[4]
+    parts = text.split(mark)
+    if (day := _day(*parts)) is None:
+        return None
+    new = _new_day(day, key)
+    return _in_digits(parts, [new.year, new.month, new.day], mark)
 
 
 def _date(text: str, key: bytes) -> str | None:
     """Day first; month first where only that gives a date.  Such dates map to others that only that reading gives."""
-    first, second, year, mark = text[:2], text[3:5], text[6:], text[2]
+    mark = next(c for c in text if not c.isdigit())
+    first, second, year = parts = text.split(mark)
     if (day := _day(year, second, first)) is not None:
-        return _new_day(day, key).strftime(f"%d{mark}%m{mark}%Y")
+        new = _new_day(day, key)
+        return _in_digits(parts, [new.day, new.month, new.year], mark)
     if (day := _day(year, first, second)) is not None:
-        late = lambda v: date.fromordinal(FIRST_DAY + v).day > 12
-        return _new_day(day, key, late).strftime(f"%m{mark}%d{mark}%Y")
+        new = _new_day(day, key, lambda v: date.fromordinal(FIRST_DAY + v).day > 12)
+        return _in_digits(parts, [new.month, new.day, new.year], mark)
     return None
 
 
+def _written_date(text: str, key: bytes) -> str | None:
+    name = re.search(_MONTH, text)[0].rstrip(".")
+    month = next(i for i, m in enumerate(MONTHS) if m[:3].lower() == name[:3].lower())
+    day = _day(text[-4:], str(month + 1), re.search(r"\d+", text)[0])
+    if day is None:
+        return None
+    new = _new_day(day, key)
+    new_name = MONTHS[new.month - 1] if name.lower() == MONTHS[month].lower() else MONTHS[new.month - 1][:3]
+    new_name = new_name.upper() if name.isupper() else new_name.lower() if name.islower() else new_name
+    ending = "th" if 10 < new.day < 14 else {1: "st", 2: "nd", 3: "rd"}.get(new.day % 10, "th")
+    day_text = lambda m: f"{new.day}{ending if m[1] else ''}"
+    return re.sub(r"\d+(st|nd|rd|th)?", day_text, text[:-4], count=1).replace(name, new_name, 1) + str(new.year)
+
+
 def _ip(text: str, key: bytes) -> str | None:
     parts = [int(p) for p in text.split(".")]
     if max(parts) > 255:
@@ -203,6 +252,7 @@ WRITERS: dict[str, Callable[[str, bytes], str | None]] = {
     "secret": _secret,
     "iso_date": _iso_date,
     "date": _date,
+    "written_date": _written_date,
     "ssn": _ssn,
     "ip": _ip,
     "card": _card,
@@ -213,13 +263,17 @@ WRITERS: dict[str, Callable[[str, bytes], str | None]] = {
 
 def replace_values(text: str, key: bytes) -> tuple[str, int]:
     """The text with every personal value replaced, and how many there were."""
-    out, done, found = [], 0, 0
-    for m in PATTERN.finditer(text):
+    out, done, found, at = [], 0, 0, 0
+    while m := PATTERN.search(text, at):
         kind = next(k for k in WRITERS if m[k] is not None)
-        new = WRITERS[kind](m[kind], key)
+        value, start, at = m[kind], m.start(kind), m.end()
+        if kind == "iban":
+            value = _account(value)
+            at = start + len(value or "AA00")  # what follows may hold other values
+        new = value and WRITERS[kind](value, key)
         if new is not None:
-            out += text[done : m.start(kind)], new
-            done = m.end(kind)
+            out += text[done:start], new
+            done = start + len(value)
             found += 1
     return ("".join(out) + text[done:], found) if found else (text, 0)
 

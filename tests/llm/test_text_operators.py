@@ -184,3 +184,24 @@ def test_languages_of_held_out_and_mixed_texts(spark):
 def test_no_language_to_learn(spark, odd_documents):
     learnt = language_id.learn(odd_documents.limit(0), F.lit(True))
     assert {r[0] for r in odd_documents.select(language_id.detected("text", learnt)["language"]).collect()} == {"und"}
+
+
+@pytest.mark.parametrize(
+    "text, pattern",
+    [
+        # Made-up and sample values.
+        ("ES91 2100 0418 4502 0005 1332 BIC", r"ES\d\d( \d{4}){5} BIC"),
+        ("AT611904300234573201 NOW", r"AT\d{18} NOW"),
+        ("born 3/7/1984", r"born \d{1,2}/\d{1,2}/\d{4}"),
+        ("born 12-07-1984", r"born \d\d-\d\d-\d{4}"),
+        ("born March 7, 1984", r"born [A-Z][a-z]+ \d{1,2}, \d{4}"),
+        ("born 7th of mar 1984", r"born \d{1,2}(st|nd|rd|th) of [a-z]{3} \d{4}"),
+    ],
+)
+def test_accounts_before_capitals_and_all_forms_of_dates(text, pattern):
+    new, found = pseudonyms.replace_values(text, KEY)
+    assert found == 1 and new != text and re.fullmatch(pattern, new)
+
+
+def test_card_after_what_only_looks_like_an_account():
+    assert pseudonyms.replace_values("ID12 4111 1111 1111 1111", KEY)[1] == 1

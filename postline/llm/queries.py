@@ -5,11 +5,15 @@ Every function takes the session and the folder that holds the tables as ``<name
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postline.llm import (
+    byte_pairs,
     chat,
+    collocations,
     host_quality,
     language_id,
     language_model,
@@ -18,6 +22,7 @@ from postline.llm import (
     passages,
     piece_tokenizer,
     pseudonyms,
+    vector_codes,
     vector_search,
 )
 from postline.sources.tables import read_table
@@ -80,12 +85,16 @@ def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     return found.withColumnRenamed("id", "doc_id")
 
 
+def _whole_vectors(table: DataFrame, scale: int) -> DataFrame:
+    """The finite embeddings with their components times ``scale``, rounded down, as ``vector``."""
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale))
+    return table.where(finite).select("vec_id", whole.alias("vector"), "label")
+
+
 def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 20 highest inner products of every twentieth embedding with all others, components in whole 64ths."""
-    table = read_table(spark, base_dir, "embeddings")
-    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64))
-    vectors = table.where(finite).select("vec_id", whole.alias("vector"))
+    vectors = _whole_vectors(read_table(spark, base_dir, "embeddings"), 64)
     return vector_search.highest_products(vectors.where(F.col("vec_id") % 20 == 0), vectors, 20)
 
 
@@ -110,3 +119,36 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """The passages of at least 50 words that documents share with earlier ones, exactly or nearly."""
     found = passages.repeated_passages(read_table(spark, base_dir, "documents"))
     return found.withColumnsRenamed({"id": "doc_id", "other": "other_doc_id"})
+
+
+def byte_pair_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document encoded to byte-level tokens and decoded again: the number of ids and digests of both."""
+    vocabulary = byte_pairs.read_vocabulary()
+    docs = read_table(spark, base_dir, "documents")
+    done = docs.select("doc_id", byte_pairs.encode_and_decode("text", vocabulary).alias("done"))
+    return done.select(
+        "doc_id",
+        F.size("done.ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join("done.ids", ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("done.text").cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
+def strongest_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two or three words in each language of the documents."""
+    found = collocations.collocations(read_table(spark, base_dir, "documents"))
+    return collocations.strongest(found, 2000).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+
+
+def embedding_codes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every embedding, its components in whole 1024ths, as four codes of a byte, with what the codes lose."""
+    vectors = _whole_vectors(read_table(spark, base_dir, "embeddings"), 1024)
+    found, books = vector_codes.compress(vectors, keep=("label",))
+    code = F.array_join(F.transform("codes", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0")), "")
+    error = F.aggregate("distances", F.lit(0).cast("bigint"), lambda a, b: a + b)
+    coded = found.select(F.col("id").alias("vec_id"), code.alias("code"), error.alias("error"), "label")
+    sums = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.reshape(-1).tolist())).encode()).hexdigest()
+    return coded.join(sums, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )

@@ -28,6 +28,7 @@ from postline.llm.words import blocks, give_back_memory, mix
 
 SHARD_BYTES = 1 << 23
 BUCKET_BYTES = 1 << 23
+TEXTS_AT_ONCE = 500
 
 BREAKS = np.zeros(256, dtype=bool)
 BREAKS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
@@ -139,7 +140,7 @@ def phrase_counts(docs: DataFrame, max_words: int, min_count: int, text: str = "
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: dict[str, list[pa.Array]] = {}
         held: dict[str, int] = {}
-        for batch in batches:
+        for batch in (b.slice(at, TEXTS_AT_ONCE) for b in batches for at in range(0, b.num_rows, TEXTS_AT_ONCE)):
             for name in pc.unique(batch["lang"]).to_pylist():
                 own = batch["text"].filter(pc.equal(batch["lang"], name))
                 waiting.setdefault(name, []).append(own)

@@ -23,16 +23,14 @@ def with_window(df: DataFrame, ts: str, seconds: int) -> DataFrame:
     )
 
 
-def sliding_key_counts(
-    df: DataFrame, ts: str, key: str, size: int = 10, slide: int = 5, key_name: str = "key"
-) -> DataFrame:
-    """Occurrences of each ``key`` per window of ``size`` seconds starting
-    every ``slide`` seconds: ``window_start, window_end, <key_name>, n``."""
-    panes = (
-        df.select(bucket_start(ts, slide).alias("pane"), F.col(key).alias(key_name))
-        .groupBy("pane", key_name)
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+def pane_key_counts(df: DataFrame, ts: str, key: str, slide: int = 5, key_name: str = "key") -> DataFrame:
+    """Occurrences of each ``key`` per pane of ``slide`` seconds: ``pane, <key_name>, n``."""
+    panes = df.select(bucket_start(ts, slide).alias("pane"), F.col(key).alias(key_name))
+    return panes.groupBy("pane", key_name).agg(F.count(F.lit(1)).alias("n"))
+
+
+def windows_of_panes(panes: DataFrame, size: int = 10, slide: int = 5, key_name: str = "key") -> DataFrame:
+    """Counts per sliding window from counts per pane: ``window_start, window_end, <key_name>, n``."""
     if size == slide:
         windows = panes.withColumnRenamed("pane", "window_start")
     else:
@@ -44,6 +42,14 @@ def sliding_key_counts(
     return windows.select("window_start", shift("window_start", size).alias("window_end"), key_name, F.col("n").cast("bigint"))
 
 
+def sliding_key_counts(
+    df: DataFrame, ts: str, key: str, size: int = 10, slide: int = 5, key_name: str = "key"
+) -> DataFrame:
+    """Occurrences of each ``key`` per window of ``size`` seconds starting
+    every ``slide`` seconds: ``window_start, window_end, <key_name>, n``."""
+    return windows_of_panes(pane_key_counts(df, ts, key, slide, key_name), size, slide, key_name)
+
+
 def distinct_per_window(counts: DataFrame, name: str = "distinct_keys") -> DataFrame:
     """From keyed window counts: ``n_lines`` (all rows) and the number of
     distinct keys per window."""
@@ -146,6 +152,36 @@ def exact_median_stats(df: DataFrame, group: str, value: str) -> DataFrame:
     )
 
 
+def counted_median_stats(counts: DataFrame, group: str, value: str, count: str = "n") -> DataFrame:
+    """``n``, mean, minimum, exact median and maximum per ``group`` from the number of times each ``value`` occurs.
+
+    The values of all groups are range-partitioned and sorted together, so a group with very many values is spread over
+    many tasks; each task's counts are added up in order and start from the total of the tasks before it.
+    """
+    ordered = counts.select(group, value, count).orderBy(group, value).withColumn("_id", F.monotonically_increasing_id())
+    ordered = ordered.withColumn("_task", F.shiftright("_id", 33))
+    spans = ordered.groupBy(group, "_task").agg(F.sum(count).alias("_rows"))
+    earlier = Window.partitionBy(group).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    spans = spans.select(
+        group,
+        "_task",
+        F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"),
+        F.sum("_rows").over(Window.partitionBy(group)).alias("_n"),
+    )
+    upto = F.sum(count).over(Window.partitionBy(group, "_task").orderBy("_id").rowsBetween(Window.unboundedPreceding, 0))
+    placed = ordered.withColumn("_within", upto).join(spans, [group, "_task"])
+    last = F.col("_offset") + F.col("_within")
+    holds = lambda position: (last >= position) & (last - F.col(count) < position)
+    middle = lambda position: F.max(F.when(holds(position), F.col(value)))
+    return placed.groupBy(group).agg(
+        F.max("_n").alias("n"),
+        (F.sum(F.col(value) * F.col(count)) / F.sum(count)).alias("mean_value"),
+        F.min(value).alias("min_value"),
+        ((middle(F.floor((F.col("_n") + 1) / 2)) + middle(F.floor(F.col("_n") / 2) + 1)) / 2).alias("median_value"),
+        F.max(value).alias("max_value"),
+    )
+
+
 # The running maximum orders rows within blocks of this many seconds.
 MAX_BLOCK_SECONDS = 60
 

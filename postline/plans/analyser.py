@@ -388,7 +388,11 @@ def late_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def late_per_file(
-    lines: DataFrame, size: int = STATS_SIZE, slide: int = STATS_SIZE, delay: int = LATENESS_DELAY_SECONDS
+    lines: DataFrame,
+    size: int = STATS_SIZE,
+    slide: int = STATS_SIZE,
+    delay: int = LATENESS_DELAY_SECONDS,
+    earlier: int | None = None,
 ) -> DataFrame:
     """Per dump file with kept lines: the watermark it meets in an
     event-time stream (``file_time``, files in arrival order) and how many
@@ -397,13 +401,17 @@ def late_per_file(
     The watermark before a file is the largest ``file_time`` of kept lines in
     all earlier files, less ``delay``; a line is late when its last window ends
     at or before it.  This is what the event-time streams drop, computed over
-    the whole table at once.
+    the whole table at once.  Where lines were read before these, ``earlier``
+    is the largest ``file_time`` among them, in microseconds.
     """
     kept = filter_min_length(lines.select("file_name", "arrived_at", "file_time", "value"), "value")
     files = kept.groupBy("file_name", "arrived_at").agg(
         F.max("file_time").alias("newest"), F.count(F.lit(1)).cast("bigint").alias("n_kept")
     )
-    marked = max_before(files, "arrived_at", "file_name", "newest", "_before").select(
+    marked = max_before(files, "arrived_at", "file_name", "newest", "_before")
+    if earlier is not None:
+        marked = marked.withColumn("_before", F.greatest("_before", F.timestamp_micros(F.lit(earlier))))
+    marked = marked.select(
         "file_name", "arrived_at", "n_kept", shift("_before", -delay).alias("watermark")
     )
     window_end = shift(bucket_start("file_time", slide), size)

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postline.functions.posts import POST_COLUMNS
-from postline.functions.time import bucket_start
 from postline.operators.keywords import phrase_volume, track_keywords
 from postline.operators.posts import (
     batch_volume,
@@ -160,9 +159,10 @@ def merge_posts_job(spark: SparkSession, base_dir: str) -> DataFrame:
 # -- archives and dumps -----------------------------------------------------------
 
 
-def archive(spark: SparkSession, posts: DataFrame, folder: str) -> DataFrame:
-    """Write posts as JSON lines into per-bucket folders and read them back."""
-    write_archive(posts_to_json(with_batch(posts), keep=("batch_ms", "post_id")), folder)
+def archive(spark: SparkSession, posts: DataFrame, folder: str, batch: str | int = "posts") -> DataFrame:
+    """Write posts as JSON lines into per-bucket folders and read the archive back.  Running it again under the same name
+    of ``batch`` adds nothing."""
+    write_archive(posts_to_json(with_batch(posts), keep=("batch_ms", "post_id")), folder, batch)
     return read_archive(spark, folder)
 
 
@@ -184,9 +184,10 @@ def archive_until_quota_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return archive(spark, posts, scratch_dir(spark, "archive"))
 
 
-def dump(spark: SparkSession, texts: DataFrame, folder: str) -> DataFrame:
-    """Append texts to a dump folder and read the folder back as lines."""
-    write_text_dump(texts, folder)
+def dump(spark: SparkSession, texts: DataFrame, folder: str, batch: str | int = "posts") -> DataFrame:
+    """Append texts to a dump folder and read the folder back as lines.  Running it again under the same name of ``batch``
+    adds nothing."""
+    write_text_dump(texts, folder, batch)
     return read_dump(spark, folder)
 
 
@@ -207,18 +208,19 @@ def collect_posts_to_dump_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return dump(spark, kept.select("text"), scratch_dir(spark, "dump"))
 
 
-def post_lines(spark: SparkSession, posts: DataFrame, folder: str, seconds: int = 5) -> DataFrame:
-    """The analyser's lines of a post stream, by way of a text dump.
+def post_lines(spark: SparkSession, posts: DataFrame, folder: str, batch: str | int = "posts") -> DataFrame:
+    """The analyser's lines of posts, by way of a text dump: ``ts, value``.
 
-    Each post's text is appended once to the dump, in the folder of the five
-    seconds in which its first delivery arrived; a line read back has the
-    start of these as its time ``ts``.
+    Each post's lines are appended once, at its first delivery, whose time in microseconds stands before each line with a
+    tab between.  So lines keep their time without a folder for every few seconds.
     """
-    once = first_deliveries(posts.select("post_id", "received_at", "text")).where(F.col("text").isNotNull())
-    timed = once.select(F.unix_millis(bucket_start("received_at", seconds)).alias("arrived_ms"), F.col("text").alias("value"))
-    timed.repartition("arrived_ms").write.partitionBy("arrived_ms").text(folder)
-    lines = spark.read.schema("value string, arrived_ms bigint").text(folder)
-    return lines.select(F.timestamp_millis("arrived_ms").alias("ts"), "value")
+    once = first_deliveries(posts.select("post_id", "received_at", "text"))
+    timed = F.concat_ws("\t", F.unix_micros("received_at"), "text")
+    write_text_dump(split_lines(once, keep=("received_at",)).select(timed.alias("text")), folder, batch)
+    tab = F.instr("value", "\t")
+    return read_dump(spark, folder).select(
+        F.timestamp_micros(F.left("value", tab - 1).cast("bigint")).alias("ts"), F.substr("value", tab + 1).alias("value")
+    )
 
 
 def popular_post_lines_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -13,7 +13,8 @@ from pyspark.sql import SparkSession
 # Settings every job relies on: UTC instants, adaptive execution for skewed
 # and mis-sized shuffles, stream state kept in RocksDB (off the JVM heap,
 # checkpointed as changelogs) so large keyed state does not pressure
-# executor memory, and no web UI.
+# executor memory, JSON objects that name a field twice (the last one counts),
+# and no web UI.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -21,6 +22,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.ui.enabled": "false",
 }
 

@@ -1,20 +1,18 @@
 """Readers for landed files: text-dump folders and JSON-lines post files.
 
-A text-dump folder holds UTF-8 files that writers append lines to.  Each
-file is read whole, so every line keeps its 1-based position in the file;
-dump files are written per collector batch and stay small, so one file per
-task is the natural split.  Line breaks are LF, CRLF or CR; a break at the
+A text-dump folder holds UTF-8 files that writers append lines to.  Large
+files are read by several tasks, and yet every line keeps its 1-based position
+in its file.  Line breaks are LF, CRLF or CR; a break at the
 end of a file ends the last line and opens no new one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postline import schemas
 from postline.functions.posts import JSON_TIMESTAMP_FORMAT
-from postline.functions.text import LINE_BREAK
 
 
 def _relative(path_col, root: str):
@@ -35,50 +33,37 @@ def _quote(text: str) -> str:
     return "".join("\\" + c if not c.isalnum() and c != "/" else c for c in text)
 
 
-def _split_file(content):
-    """Lines of a whole file: pieces between breaks, minus the empty piece a
-    final break leaves behind."""
-    pieces = F.split(content, LINE_BREAK, -1)
-    return (
-        F.when(content == "", F.array().cast("array<string>"))
-        .when(content.rlike(r"(\r\n|\r|\n)$"), F.slice(pieces, 1, F.size(pieces) - 1))
-        .otherwise(pieces)
+def scan_lines(spark: SparkSession, folder: str, streaming: bool, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Lines as Spark's tasks read them, with the file and the part of it that each comes from."""
+    reader = (spark.readStream if streaming else spark.read).format("text").option("recursiveFileLookup", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    file = {"path": "file_path", "modified": "file_modification_time", "split": "file_block_start"}
+    return reader.load(folder).select("value", *[F.col(f"_metadata.{column}").alias(name) for name, column in file.items()])
+
+
+def number_lines(scanned: DataFrame, folder: str) -> DataFrame:
+    """Give lines their numbers: their place in their part of the file, after the lines of the parts before it."""
+    rows = scanned.withColumn("_id", F.monotonically_increasing_id())
+    parts = rows.groupBy("path", "split").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    earlier = Window.partitionBy("path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select("path", "split", "_first", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_before"))
+    return rows.join(parts, ["path", "split"]).select(
+        _relative(F.col("path"), folder).alias("file_name"),
+        (F.col("_before") + F.col("_id") - F.col("_first") + 1).cast("int").alias("line_no"),
+        F.timestamp_millis(F.unix_millis("modified")).alias("ts"),
+        F.col("value").alias("text"),
     )
 
 
-def read_lines(
-    spark: SparkSession, folder: str, streaming: bool = False, max_files_per_trigger: int | None = None
-) -> DataFrame:
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """One row per line of every file under ``folder``.
 
     Columns: ``file_name`` (path relative to ``folder``), ``line_no``
     (1-based), ``ts`` (the file's modification time, millisecond precision)
-    and ``text`` (the line without its break).  As a stream, new files are
-    picked up as they land and each file is read exactly once; the stream's
-    checkpoint records the files already read.
+    and ``text`` (the line without its break).
     """
-    reader = spark.readStream if streaming else spark.read
-    reader = reader.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
-    if streaming and max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    raw = reader.load(folder)
-    files = raw.select(
-        F.col("_metadata.file_path").alias("_p"),
-        F.col("_metadata.file_modification_time").alias("ts"),
-        F.col("value"),
-    )
-    files = files.withColumn("file_name", _relative(F.col("_p"), folder))
-    lines = files.select(
-        "file_name",
-        "ts",
-        F.posexplode(_split_file(F.col("value"))).alias("pos", "text"),
-    )
-    return lines.select(
-        "file_name",
-        (F.col("pos") + 1).cast("int").alias("line_no"),
-        F.timestamp_millis(F.unix_millis("ts")).alias("ts"),
-        "text",
-    )
+    return number_lines(scan_lines(spark, folder, streaming=False), folder)
 
 
 def read_posts(

@@ -17,13 +17,16 @@ from pyspark.sql import functions as F
 
 from postline import schemas
 from postline.functions.text import DEVIATION_CENTER, hashtags
+from postline.functions.time import shift
 from postline.operators.features import with_text_features
 from postline.operators.prepare import filter_min_length
 from postline.operators.ranking import top_k_with_total
 from postline.operators.reports import popular_lines_report
+from postline.operators.windows import counted_median_stats
 from postline.plans.analyser import OPERATIONS, late_per_file, prepare
-from postline.sources.files import stream_landed_table
-from postline.streaming.runner import StreamRun, run_available, run_closed_windows
+from postline.sinks.batches import read_batches, write_batch
+from postline.sources.files import number_lines, scan_lines, stream_landed_table
+from postline.streaming.runner import StreamRun, run_available, run_batches, run_closed_windows
 
 # How far event time may run behind the newest line before its window closes.
 WATERMARK_DELAY = "10 seconds"
@@ -39,7 +42,22 @@ def dump_stream(spark: SparkSession, folder: str, files_per_trigger: int | None
     return stream_landed_table(spark, folder, schemas.DUMP_LINES, files_per_trigger)
 
 
-def _window_cols(size: int) -> list:
+def follow_lines(
+    spark: SparkSession, folder: str, sink: str, checkpoint: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """The lines of a watched folder, as :func:`postline.sources.files.read_lines` gives them: append the lines of all files that are new to ``sink`` and return its content.
+
+    The checkpoint records the files already read, so each is read once, also after a restart.
+    """
+
+    def add(batch: DataFrame, number: int) -> None:
+        write_batch(number_lines(batch, folder), sink, number)
+
+    run_batches(scan_lines(spark, folder, True, max_files_per_trigger), add, checkpoint)
+    return read_batches(spark, sink, "file_name string, line_no int, ts timestamp, text string")
+
+
+def _window_cols() -> list:
     return [F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")]
 
 
@@ -49,10 +67,24 @@ def sliding_line_counts(
     """Streaming counts of each kept line per sliding window, emitted once
     per window after it closes."""
     kept = filter_min_length(lines.select(ts, "value"), "value").withWatermark(ts, delay)
+    return _sliding_counts(kept.select(ts, F.col("value").alias("key")), ts, "key", size, slide)
+
+
+def _sliding_counts(rows: DataFrame, ts: str, key: str, size: int, slide: int) -> DataFrame:
+    """Counts of ``key`` per pane of ``slide`` seconds, and windows made of these: no row is copied before it is counted."""
+    panes = rows.groupBy(F.window(ts, f"{slide} seconds"), key).agg(F.count(F.lit(1)).alias("n"))
+    counts = panes.groupBy(F.window("window", f"{size} seconds", f"{slide} seconds"), key).agg(F.sum("n").alias("n"))
+    return counts.select(*_window_cols(), key, F.col("n").cast("bigint").alias("n"))
+
+
+def sliding_event_counts(lines: DataFrame, ts: str = "file_time", size: int = 10, slide: int = 5) -> DataFrame:
+    """As :func:`sliding_line_counts` for lines that may be late.  A late line can miss its pane and still be in time for a
+    window, so here each line is counted in its windows directly."""
+    kept = filter_min_length(lines.select(ts, "value"), "value").withWatermark(ts, WATERMARK_DELAY)
     counts = kept.groupBy(F.window(ts, f"{size} seconds", f"{slide} seconds"), F.col("value").alias("key")).agg(
         F.count(F.lit(1)).alias("n")
     )
-    return counts.select(*_window_cols(size), "key", F.col("n").cast("bigint").alias("n"))
+    return counts.select(*_window_cols(), "key", F.col("n").cast("bigint").alias("n"))
 
 
 def window_stats(lines: DataFrame, ts: str = "arrived_at", size: int = 10, center: float = DEVIATION_CENTER) -> DataFrame:
@@ -67,22 +99,21 @@ def window_stats(lines: DataFrame, ts: str = "arrived_at", size: int = 10, cente
         F.sum("text_length").cast("bigint").alias("total_length"),
         F.sqrt(F.avg("squared_deviation")).alias("rms_deviation"),
     )
-    return stats.select(*_window_cols(size), "n", "avg_char_mean", "max_char_sum", "total_length", "rms_deviation")
+    return stats.select(*_window_cols(), "n", "avg_char_mean", "max_char_sum", "total_length", "rms_deviation")
 
 
-def batch_median(lines: DataFrame, ts: str = "arrived_at", size: int = 5) -> DataFrame:
-    """Streaming ``mean2`` and ``median`` per batch window: count, mean,
-    minimum, exact median and maximum of the character means."""
+def batch_values(lines: DataFrame, ts: str = "arrived_at", size: int = 5) -> DataFrame:
+    """Streaming counts of each character mean per batch window: state grows with the different values, one row each."""
     kept = filter_min_length(lines.select(ts, "value"), "value").withWatermark(ts, WATERMARK_DELAY)
-    feats = with_text_features(kept, "value")
-    stats = feats.groupBy(F.window(ts, f"{size} seconds")).agg(
-        F.count(F.lit(1)).cast("bigint").alias("n"),
-        F.avg("char_mean").alias("mean_char_mean"),
-        F.min("char_mean").alias("min_char_mean"),
-        F.median("char_mean").alias("median_char_mean"),
-        F.max("char_mean").alias("max_char_mean"),
-    )
-    return stats.select(*_window_cols(size), "n", "mean_char_mean", "min_char_mean", "median_char_mean", "max_char_mean")
+    counts = with_text_features(kept, "value").groupBy(F.window(ts, f"{size} seconds"), "char_mean").agg(F.count(F.lit(1)).alias("n"))
+    return counts.select(*_window_cols(), "char_mean", "n")
+
+
+def batch_median(values: DataFrame, size: int = 5) -> DataFrame:
+    """``mean2`` and ``median`` of closed windows: count, mean, minimum, exact median and maximum of the character means."""
+    stats = counted_median_stats(values, "window_start", "char_mean")
+    named = [F.col(f"{name}_value").alias(f"{name}_char_mean") for name in ("mean", "min", "median", "max")]
+    return stats.select("window_start", shift("window_start", size).alias("window_end"), F.col("n").cast("bigint").alias("n"), *named)
 
 
 def tumbling_total_length(lines: DataFrame, ts: str = "file_time", size: int = 10) -> DataFrame:
@@ -93,46 +124,37 @@ def tumbling_total_length(lines: DataFrame, ts: str = "file_time", size: int = 1
     stats = feats.groupBy(F.window(ts, f"{size} seconds")).agg(
         F.count(F.lit(1)).cast("bigint").alias("n"), F.sum("text_length").cast("bigint").alias("total_length")
     )
-    return stats.select(*_window_cols(size), "n", "total_length")
+    return stats.select(*_window_cols(), "n", "total_length")
 
 
 def sliding_tag_counts(lines: DataFrame, ts: str = "arrived_at", size: int = 60, slide: int = 5) -> DataFrame:
     """Streaming occurrences of each hashtag per sliding window."""
     tags = lines.select(ts, F.explode(hashtags("value")).alias("tag")).withWatermark(ts, WATERMARK_DELAY)
-    counts = tags.groupBy(F.window(ts, f"{size} seconds", f"{slide} seconds"), "tag").agg(F.count(F.lit(1)).alias("n"))
-    return counts.select(*_window_cols(size), "tag", F.col("n").cast("bigint").alias("n"))
+    return _sliding_counts(tags, ts, "tag", size, slide)
 
 
 # -- runs into a sink -------------------------------------------------------------
 
 
-def run_popular_lines(
-    spark: SparkSession, folder: str, sink: str, checkpoint: str, ts: str = "arrived_at", files_per_trigger: int | None = FILES_PER_TRIGGER
-) -> StreamRun:
+def run_popular_lines(spark: SparkSession, folder: str, sink: str, checkpoint: str) -> StreamRun:
     """Stream the sliding line counts; as windows close, their ten most
-    repeated lines and distinct totals go to ``sink``, and so does the report
-    that lists them (``run_popular_lines_report`` returns it)."""
-    return StreamRun(_popular(spark, folder, sink, checkpoint, ts, files_per_trigger)["ranked"])
+    repeated lines and distinct totals go to ``sink``."""
+    counts = sliding_line_counts(dump_stream(spark, folder))
+    return StreamRun(run_closed_windows(spark, counts, top_k_with_total, sink, checkpoint))
 
 
 def run_popular_lines_report(spark: SparkSession, folder: str, sink: str, checkpoint: str) -> StreamRun:
     """The report text of each sliding window, written as the window closes."""
-    return StreamRun(_popular(spark, folder, sink, checkpoint)["report"])
-
-
-def _popular(
-    spark: SparkSession, folder: str, sink: str, checkpoint: str, ts: str = "arrived_at", files_per_trigger: int | None = FILES_PER_TRIGGER
-) -> dict[str, DataFrame]:
-    counts = sliding_line_counts(dump_stream(spark, folder, files_per_trigger), ts)
-    outputs = {"ranked": top_k_with_total, "report": lambda closed: popular_lines_report(top_k_with_total(closed))}
-    return run_closed_windows(spark, counts, outputs, sink, checkpoint)
+    counts = sliding_line_counts(dump_stream(spark, folder))
+    report = lambda closed: popular_lines_report(top_k_with_total(closed))
+    return StreamRun(run_closed_windows(spark, counts, report, sink, checkpoint))
 
 
 def run_hashtag_trends(spark: SparkSession, folder: str, sink: str, checkpoint: str, size: int = 60) -> StreamRun:
     """Stream sliding hashtag counts; as windows close, their ten heaviest
     tags and distinct totals go to ``sink``."""
-    outputs = {"ranked": lambda closed: top_k_with_total(closed, key="tag", total="distinct_tags")}
-    return StreamRun(run_closed_windows(spark, sliding_tag_counts(dump_stream(spark, folder), size=size), outputs, sink, checkpoint)["ranked"])
+    ranked = lambda closed: top_k_with_total(closed, key="tag", total="distinct_tags")
+    return StreamRun(run_closed_windows(spark, sliding_tag_counts(dump_stream(spark, folder), size=size), ranked, sink, checkpoint))
 
 
 # Which column of the window statistics answers each operation.
@@ -166,20 +188,20 @@ def run_analyse(
 ) -> StreamRun:
     """One named operation over a repeatable sample of one line in ``sample_n``, its lines spread over ``partitions``.
 
-    As windows close, their rows and their report text go to ``sink``.
+    As windows close, their rows go to ``sink``; :func:`operation_report` renders them.
     """
     if operation not in OPERATIONS:
         raise ValueError(f"unknown operation {operation!r}; expected one of {', '.join(OPERATIONS)}")
     lines = prepare(dump_stream(spark, folder), sample_n, partitions)
+    make = lambda closed: operation_rows(closed, operation)
     if operation == "count":
         windows = sliding_line_counts(lines)
+    elif operation in STATISTICS:
+        windows = window_stats(lines)
     else:
-        windows = window_stats(lines) if operation in STATISTICS else batch_median(lines)
-    outputs = {
-        "rows": lambda closed: operation_rows(closed, operation),
-        "report": lambda closed: operation_report(operation_rows(closed, operation)),
-    }
-    return StreamRun(run_closed_windows(spark, windows, outputs, sink, checkpoint)["rows"])
+        windows = batch_values(lines)
+        make = lambda closed: operation_rows(batch_median(closed), operation)
+    return StreamRun(run_closed_windows(spark, windows, make, sink, checkpoint))
 
 
 def run_window_stats(spark: SparkSession, folder: str, sink: str, checkpoint: str) -> StreamRun:
@@ -187,7 +209,7 @@ def run_window_stats(spark: SparkSession, folder: str, sink: str, checkpoint: st
 
 
 def run_batch_median(spark: SparkSession, folder: str, sink: str, checkpoint: str) -> StreamRun:
-    return run_available(spark, batch_median(dump_stream(spark, folder)), sink, checkpoint)
+    return StreamRun(run_closed_windows(spark, batch_values(dump_stream(spark, folder)), batch_median, sink, checkpoint))
 
 
 # With one stateful operator, Spark can check lateness against the watermark that all earlier batches gave.  By default
@@ -195,8 +217,8 @@ def run_batch_median(spark: SparkSession, folder: str, sink: str, checkpoint: st
 LATEST_WATERMARK = ("spark.sql.streaming.statefulOperator.allowMultiple", "false")
 
 
-def _run_late(spark: SparkSession, folder: str, run: Callable[[], StreamRun], slide: int) -> StreamRun:
-    """Run a stream in event time (``file_time``) and count the lines it dropped."""
+def _run_late(spark: SparkSession, folder: str, run: Callable[[], StreamRun], slide: int, sink: str, checkpoint: str) -> StreamRun:
+    """Run a stream in event time (``file_time``), and beside it one that writes how many lines of each file came too late."""
     name, value = LATEST_WATERMARK
     before = spark.conf.get(name)
     spark.conf.set(name, value)
@@ -204,25 +226,44 @@ def _run_late(spark: SparkSession, folder: str, run: Callable[[], StreamRun], sl
         done = run()
     finally:
         spark.conf.set(name, before)
-    landed = spark.read.schema(schemas.DUMP_LINES).parquet(folder)
-    done.late_lines = late_per_file(landed, slide=slide).agg(F.sum("n_late")).first()[0] or 0
+    done.late = run_late_lines(spark, folder, slide, f"{sink}-late", f"{checkpoint}-late")
     return done
 
 
+def run_late_lines(spark: SparkSession, folder: str, slide: int, sink: str, checkpoint: str) -> DataFrame:
+    """Per landed file, the watermark it met and how many of its lines were late, written once each.
+
+    Batches hand on the newest time that they have seen, so no file is read again.
+    """
+    reached = f"{sink}-reached"
+
+    def count(batch: DataFrame, number: int) -> None:
+        last = read_batches(spark, reached, "newest bigint", batch=number - 1)
+        earlier = last.first()
+        write_batch(late_per_file(batch, slide=slide, earlier=earlier and earlier.newest), sink, number)
+        newest = filter_min_length(batch, "value").select(F.unix_micros("file_time").alias("newest")).union(last)
+        write_batch(newest.agg(F.max("newest").alias("newest")), reached, number)
+
+    run_batches(dump_stream(spark, folder), count, checkpoint)
+    shape = late_per_file(spark.createDataFrame([], schemas.DUMP_LINES)).schema
+    return read_batches(spark, sink, shape)
+
+
 def run_late_total_length(spark: SparkSession, folder: str, sink: str, checkpoint: str) -> StreamRun:
     """Event-time totals by ``file_time``, one landed file per micro-batch so
     the watermark moves at every file boundary."""
     totals = tumbling_total_length(dump_stream(spark, folder, 1))
-    return _run_late(spark, folder, lambda: run_available(spark, totals, sink, checkpoint), 10)
+    return _run_late(spark, folder, lambda: run_available(spark, totals, sink, checkpoint), 10, sink, checkpoint)
 
 
 def run_late_window_stats(spark: SparkSession, folder: str, sink: str, checkpoint: str) -> StreamRun:
     """The four window statistics in event time, one file per batch."""
     stats = window_stats(dump_stream(spark, folder, 1), "file_time")
-    return _run_late(spark, folder, lambda: run_available(spark, stats, sink, checkpoint), 10)
+    return _run_late(spark, folder, lambda: run_available(spark, stats, sink, checkpoint), 10, sink, checkpoint)
 
 
 def run_late_popular_lines(spark: SparkSession, folder: str, sink: str, checkpoint: str) -> StreamRun:
     """Popular lines in event time, one file per batch."""
-    run = lambda: run_popular_lines(spark, folder, sink, checkpoint, ts="file_time", files_per_trigger=1)
-    return _run_late(spark, folder, run, 5)
+    counts = sliding_event_counts(dump_stream(spark, folder, 1))
+    run = lambda: StreamRun(run_closed_windows(spark, counts, top_k_with_total, sink, checkpoint))
+    return _run_late(spark, folder, run, 5, sink, checkpoint)

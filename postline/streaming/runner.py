@@ -1,103 +1,139 @@
-"""Running a stream into a Parquet sink and reading the sink back."""
+"""Running streams into sinks and reading the sinks back.
+
+Plain streams go to Spark's own file sink.  Streams that need more than one query step per batch are handled batch by batch;
+what they write goes to folders that hold each batch once (:mod:`postline.sinks.batches`), so a batch that is replayed after
+a failure repeats nothing.
+"""
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+from postline.functions.time import bucket_start
+from postline.sinks.batches import delete_batch, last_batch, read_batches, write_batch
 
 
 @dataclass
 class StreamRun:
     """What a finished run left behind: the sink's rows and, for a stream in
-    event time, the number of input lines dropped as late."""
+    event time, the late lines dropped by each batch."""
 
     result: DataFrame
-    late_lines: int = 0
+    late: DataFrame | None = None
 
 
-def start_to_parquet(
-    df: DataFrame,
-    sink: str,
-    checkpoint: str,
-    output_mode: str = "append",
-    partition_by: tuple[str, ...] = (),
-    available_now: bool = True,
-    processing_time: str | None = None,
-) -> StreamingQuery:
-    """Start ``df`` into a Parquet folder with its checkpoint.
+def run_available(spark: SparkSession, df: DataFrame, sink: str, checkpoint: str) -> StreamRun:
+    """Append everything available now to a Parquet folder, then return the folder's content.
 
     The file sink records each committed batch in its own log, so a batch
     replayed after a failure is written at most once.
     """
-    writer = (
-        df.writeStream.format("parquet")
-        .option("path", sink)
-        .option("checkpointLocation", checkpoint)
-        .outputMode(output_mode)
-    )
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    if processing_time is not None:
-        writer = writer.trigger(processingTime=processing_time)
-    elif available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
-
-
-def run_available(spark: SparkSession, df: DataFrame, sink: str, checkpoint: str, **kwargs) -> StreamRun:
-    """Process everything available now, then return the sink's content."""
-    query = start_to_parquet(df, sink, checkpoint, **kwargs)
+    writer = df.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
+    query = writer.outputMode("append").trigger(availableNow=True).start()
     query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
     return StreamRun(spark.read.schema(df.schema).parquet(sink))
 
 
-def _complete(spark: SparkSession, folder: str) -> dict[int, str]:
-    """Per batch number, the first of its results that was written whole."""
-    jvm = spark.sparkContext._jvm
-    pattern = jvm.org.apache.hadoop.fs.Path(f"{folder}/batch-*/*/_SUCCESS")
-    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found: dict[int, str] = {}
-    for status in sorted(fs.globStatus(pattern) or [], key=lambda s: str(s.getPath())):
-        path = status.getPath().getParent()
-        found.setdefault(int(path.getParent().getName().removeprefix("batch-")), str(path))
-    return found
+def run_batches(
+    df: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, finished: Callable[[], bool] = lambda: False
+) -> None:
+    """Call ``handle`` with each batch and its number, until the input is used up or ``finished`` says that the rest isn't wanted.
+
+    A batch is kept while it is handled, as the state behind it is moved on only once.
+    """
+
+    def kept(batch: DataFrame, number: int) -> None:
+        batch.persist()
+        handle(batch, number)
+        batch.unpersist()
+
+    writer = df.writeStream.foreachBatch(kept).option("checkpointLocation", checkpoint).outputMode("append")
+    query = writer.trigger(availableNow=True).start()
+    while not query.awaitTermination(1):
+        if finished():
+            query.stop()
 
 
 def run_closed_windows(
+    spark: SparkSession, windows: DataFrame, make: Callable[[DataFrame], DataFrame], sink: str, checkpoint: str
+) -> DataFrame:
+    """Stream ``windows`` in append mode and, as windows close, add what ``make`` makes of them to ``sink``.  Returns its content."""
+
+    def write(closed: DataFrame, number: int) -> None:
+        if not closed.isEmpty():
+            write_batch(make(closed), sink, number)
+
+    run_batches(windows, write, checkpoint)
+    return read_batches(spark, sink, make(spark.createDataFrame([], windows.schema)).schema)
+
+
+def open_schema(rows: DataFrame) -> StructType:
+    """The columns of waiting rows."""
+    return StructType([*rows.schema, StructField("reached", LongType()), StructField("total", LongType())])
+
+
+@dataclass
+class Completed:
+    """What a batch completes: rows of all buckets that ended with it, and of those kept for longer windows.
+
+    ``since`` and ``until`` are where the last batch and this one have got to, as literals; ``total`` is the number that the last
+    batch handed on.
+    """
+
+    rows: DataFrame
+    since: Column
+    until: Column
+    total: int
+
+
+def run_in_order(
     spark: SparkSession,
-    windows: DataFrame,
-    outputs: dict[str, Callable[[DataFrame], DataFrame]],
-    sink: str,
+    df: DataFrame,
+    ts: str,
+    seconds: int,
+    prepare: Callable[[DataFrame], DataFrame],
+    complete: Callable[[Completed, int], int],
+    work: str,
     checkpoint: str,
-) -> dict[str, DataFrame]:
-    """Stream ``windows`` in append mode and, as windows close, write what each of the ``outputs`` makes of them to the
-    folder of its name below ``sink``.  Returns the folders' contents.
-
-    A batch that is replayed after a failure skips the outputs it had written whole, so each window is written once.
+    keep_seconds: int = 0,
+    finished: Callable[[], bool] = lambda: False,
+) -> None:
+    """Handle a stream whose time ``ts`` is the time of arrival, in whole buckets of ``seconds``.
+
+    Files come in the order in which their rows arrived.  So a bucket is complete as soon as a later one has begun, and no
+    delay is needed to wait for stragglers.  ``prepare`` turns a batch into rows with a column ``bucket``, which may be counts.
+    ``complete`` gets those of completed buckets, writes what it makes of them under the batch's number, and returns the
+    number to hand on to the next batch.  Rows of the open bucket, and of ``keep_seconds`` before it, wait under ``work``.
     """
 
-    def write(closed: DataFrame, number: int) -> None:
-        closed.persist()  # every output reads it, and the state behind it may be read only once
-        if not closed.isEmpty():
-            for name, make in outputs.items():
-                if number not in _complete(spark, f"{sink}/{name}"):
-                    make(closed).write.parquet(f"{sink}/{name}/batch-{number}/{uuid.uuid4().hex}")
-        closed.unpersist()
-
-    query = (
-        windows.writeStream.foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    shape = spark.createDataFrame([], windows.schema)
-    written = {name: list(_complete(spark, f"{sink}/{name}").values()) for name in outputs}
-    return {name: spark.read.parquet(*written[name]) if written[name] else make(shape) for name, make in outputs.items()}
+    opened = f"{work}/open"
+
+    def handle(batch: DataFrame, number: int) -> None:
+        newest = batch.agg(F.max(F.unix_micros(bucket_start(ts, seconds)))).first()[0]
+        if newest is None:
+            return
+        rows = prepare(batch)
+        last = last_batch(spark, opened, number)
+        # The open rows and, in each of them, how far the batch got; a row without a bucket stands for that alone.
+        held = read_batches(spark, opened, open_schema(rows), batch=last) if last is not None else None
+        since, total = -(1 << 62), 0
+        if held is not None:
+            since, total = held.select("reached", "total").first()
+            newest = max(newest, since)
+            rows = held.where(F.col("bucket").isNotNull()).select(*rows.columns).union(rows)
+        instant = lambda micros: F.timestamp_micros(F.lit(micros).cast("bigint"))
+        until = instant(newest)
+        total = complete(Completed(rows.where(F.col("bucket") < until), instant(since), until, total), number)
+        waiting = rows.where(F.col("bucket") >= instant(newest - keep_seconds * 1_000_000))
+        mark = spark.range(1, numPartitions=1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema])
+        progress = F.lit(newest).cast("bigint").alias("reached"), F.lit(total).cast("bigint").alias("total")
+        write_batch(waiting.union(mark).select("*", *progress), opened, number)
+        if last is not None and (older := last_batch(spark, opened, last)) is not None:
+            delete_batch(spark, opened, older)  # only the last batch can be replayed, and it starts from the one before
+
+    run_batches(df, handle, checkpoint, finished)

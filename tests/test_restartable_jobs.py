@@ -4,12 +4,20 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import statistics
 
+import pytest
+from pyspark.sql import functions as F
+
+from postline.functions.posts import POST_COLUMNS
 from postline.operators.feed import classify
 from postline.operators.keywords import phrase_volume, track_keywords
-from postline.plans import analyser, feed
+from postline.operators.windows import counted_median_stats
+from postline.plans import analyser, collector, feed
+from postline.sinks.batches import read_batches, write_batch
 from postline.sinks.files import read_archive, write_archive
 from postline.sinks.tables import merge_by_key, read_latest
+from postline.sources.tables import read_table
 
 NOW = dt.datetime(2026, 3, 14, 9, tzinfo=dt.timezone.utc)
 STATUS = '{"id": %d, "createdAt": "2026-03-14T09:00:01.000Z", "text": "made up", "user": {"id": 1}}'
@@ -23,19 +31,76 @@ def feed_rows(spark, payloads):
 def test_only_one_whole_json_value_is_a_status(spark):
     good = STATUS % 1
     payloads = [good, f" {good}\n", f"{good} trailing", good + good, f"{good}, {good}", good + "}", good + "]", "", "[]", "null"]
+    payloads += ['1, "x"', f"{good}],[1", '{"id": 1, "id": 2, "createdAt": "2026-03-14T09:00:01+0000", "text": ""}']
     found = {r.feed_offset: r.reason for r in classify(feed_rows(spark, payloads)).collect()}
+    assert (found.pop(10), found.pop(11), found.pop(12)) == ("not_json", "not_json", None)
     assert found == {0: None, 1: None} | dict.fromkeys(range(2, 8), "not_json") | {8: "not_object", 9: "not_object"}
 
 
 def test_ten_part_files_per_bucket(spark, scratch):
     rows = [(bucket, i, "{}") for bucket in range(40) for i in range(1 + bucket)]
-    write_archive(spark.createDataFrame(rows, "batch_ms long, post_id long, json string"), f"{scratch}/archive")
+    write_archive(spark.createDataFrame(rows, "batch_ms long, post_id long, json string"), f"{scratch}/archive", "first")
     for bucket in range(40):
-        files = [f for f in os.listdir(f"{scratch}/archive/batch_ms={bucket}") if f.startswith("part-")]
+        files = [f for f in os.listdir(f"{scratch}/archive/batch=first/batch_ms={bucket}") if f.startswith("part-")]
         assert len(files) == min(bucket + 1, 10)
     assert read_archive(spark, f"{scratch}/archive").count() == len(rows)
 
 
+def fail_once(monkeypatch, module, name):
+    """Make a step fail at its first call, after it has done its work."""
+    real, calls = getattr(module, name), []
+
+    def step(*args, **kwargs):
+        calls.append(1)
+        result = real(*args, **kwargs)
+        if len(calls) == 1:
+            raise OSError("made up: the job is cut short here")
+        return result
+
+    monkeypatch.setattr(module, name, step)
+
+
+@pytest.mark.parametrize("cut", ["write_text_dump", "read_dump"])
+def test_a_dump_cut_short_and_repeated_holds_each_text_once(spark, scratch, monkeypatch, cut):
+    texts = spark.createDataFrame([("one\ntwo",), (None,), ("",), ("three",)], "text string").repartition(3)
+    fail_once(monkeypatch, collector, cut)
+    with pytest.raises(OSError):
+        collector.dump(spark, texts, f"{scratch}/dump", "monday")
+    for batch in ("monday", "monday", "tuesday"):
+        lines = [r.value for r in collector.dump(spark, texts, f"{scratch}/dump", batch).collect()]
+    assert sorted(lines) == sorted(["one", "two", "", "three"] * 2)
+
+
+def test_half_a_batch_is_never_read(spark, scratch):
+    """A job that dies while it writes leaves a hidden folder, which readers pass over and the next attempt doesn't need."""
+    rows = spark.createDataFrame([(1,), (2,)], "x long")
+    broken = rows.select(F.when(F.col("x") == 2, F.raise_error(F.lit("made up"))).otherwise(F.col("x")).cast("long").alias("x"))
+    with pytest.raises(Exception, match="made up"):
+        write_batch(broken.repartition(2), f"{scratch}/folder", 0)
+    assert read_batches(spark, f"{scratch}/folder", "x long").count() == 0
+    assert write_batch(rows, f"{scratch}/folder", 0) and not write_batch(rows, f"{scratch}/folder", 0)
+    assert read_batches(spark, f"{scratch}/folder", "x long").count() == 2
+    assert read_batches(spark, f"{scratch}/folder", "x long", batch=7).count() == 0
+
+
+def test_an_archive_repeated_under_its_name_adds_nothing(spark, small_dir, scratch):
+    posts = read_table(spark, small_dir, "posts").select(*POST_COLUMNS)
+    once = collector.archive(spark, posts, f"{scratch}/archive", "posts").count()
+    assert once == posts.count() == collector.archive(spark, posts, f"{scratch}/archive", "posts").count()
+
+
+def test_median_from_counts_equals_the_median_of_all_values(spark):
+    rows = [(g, float(v % 7), 1 + v % 4) for g, size in ((1, 1), (2, 2), (3, 25), (4, 40)) for v in range(size)]
+    counts = spark.createDataFrame(rows, "g int, v double, n long").groupBy("g", "v").agg(F.sum("n").alias("n"))
+    found = {r.g: r for r in counted_median_stats(counts, "g", "v").collect()}
+    for group in (1, 2, 3, 4):
+        values = [v for g, v, n in rows if g == group for _ in range(n)]
+        got = found[group]
+        assert (got.n, got.min_value, got.max_value) == (len(values), min(values), max(values))
+        assert got.median_value == statistics.median(values)
+        assert got.mean_value == pytest.approx(statistics.fmean(values))
+
+
 def test_keywords_match_in_any_order_and_shuffle_no_text(spark):
     texts = ["Big red-dog", "dog, big!", "big", None, "", "the DOG is big"]
     posts = spark.createDataFrame(list(enumerate(texts)), "post_id long, text string")

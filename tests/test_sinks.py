@@ -44,6 +44,7 @@ def test_archive_has_a_folder_per_bucket_and_at_most_ten_parts(spark, small_dir,
     rows = got.collect()
     assert len(rows) == posts.count()
     buckets = {r.batch_ms for r in rows}
+    folder = f"{folder}/batch=posts"
     folders = [d for d in os.listdir(folder) if d.startswith("batch_ms=")]
     assert {int(d.split("=")[1]) for d in folders} == buckets
     for d in folders:

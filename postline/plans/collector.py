@@ -148,7 +148,7 @@ def as_merge_rows(posts: DataFrame) -> DataFrame:
 
 def merge_posts_into(spark: SparkSession, folder: str, posts: DataFrame) -> DataFrame:
     """Upsert deliveries into the post table kept under ``folder``."""
-    return merge_by_key(spark, folder, as_merge_rows(posts), combine_deliveries)
+    return merge_by_key(spark, folder, as_merge_rows(posts), combine_deliveries, "post_id")
 
 
 def merge_posts_job(spark: SparkSession, base_dir: str) -> DataFrame:

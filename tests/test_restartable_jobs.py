@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 import statistics
 
@@ -14,6 +15,7 @@ from postline.operators.feed import classify
 from postline.operators.keywords import phrase_volume, track_keywords
 from postline.operators.windows import counted_median_stats
 from postline.plans import analyser, collector, feed
+from postline.sinks import tables
 from postline.sinks.batches import read_batches, write_batch
 from postline.sinks.files import read_archive, write_archive
 from postline.sinks.tables import merge_by_key, read_latest
@@ -111,13 +113,33 @@ def test_keywords_match_in_any_order_and_shuffle_no_text(spark):
     assert track_keywords(posts, phrases.where("phrase_id = 3")).count() == posts.count()
 
 
-def test_interrupted_merge_runs_again(spark, scratch):
+def test_interrupted_merge_runs_again(spark, scratch, monkeypatch):
     rows = spark.createDataFrame([(1, "a"), (2, "b")], "key long, value string")
     once = lambda df: df.dropDuplicates(["key"])
-    merge_by_key(spark, f"{scratch}/table", rows, once)
-    os.makedirs(f"{scratch}/table/v00000002")  # what a merge leaves that was cut short
+    merge_by_key(spark, f"{scratch}/table", rows, once, "key")
+    more = spark.createDataFrame([(3, "c")], "key long, value string")
+    with monkeypatch.context() as patch:
+        fail_once(patch, tables, "write_batch")  # the rows are written, the manifest isn't
+        with pytest.raises(OSError):
+            merge_by_key(spark, f"{scratch}/table", more, once, "key")
     assert read_latest(spark, f"{scratch}/table").count() == 2
-    assert merge_by_key(spark, f"{scratch}/table", rows, once).count() == 2
+    for _ in range(2):
+        assert merge_by_key(spark, f"{scratch}/table", more, once, "key").count() == 3
+    assert read_latest(spark, f"{scratch}/elsewhere") is None
+
+
+def test_merge_rewrites_only_touched_parts(spark, scratch):
+    columns = "key long, value array<struct<x: int>>"
+    table = lambda keys: spark.createDataFrame([(k, [(k,)]) for k in keys], columns)
+    once = lambda df: df.dropDuplicates(["key"])
+    merge_by_key(spark, f"{scratch}/table", table(range(500)), once, "key", parts=8)
+    assert len(glob.glob(f"{scratch}/table/rows/batch=1/part_no=*")) == 8
+    gone = spark.createDataFrame([(7,)], "key long")
+    found = merge_by_key(spark, f"{scratch}/table", table([1000]), once, "key", removed=gone)
+    assert {r.key for r in found.collect()} == set(range(500)) - {7} | {1000}
+    assert len(glob.glob(f"{scratch}/table/rows/batch=2/part_no=*")) <= 2
+    empty = merge_by_key(spark, f"{scratch}/empty", table([]), once, "key")
+    assert empty.count() == 0 and read_latest(spark, f"{scratch}/empty").dtypes == table([]).dtypes
 
 
 def test_feed_merged_twice_repeats_nothing(spark, scratch):

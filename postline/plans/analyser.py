@@ -36,6 +36,8 @@ from postline.operators.windows import (
     tumbling_stats,
     with_window,
 )
+from postline.session import scratch_dir
+from postline.sinks.batches import publish
 from postline.sources.tables import read_table
 
 # Analyser windows, in seconds.
@@ -207,8 +209,8 @@ def analyse(lines: DataFrame, operation: str, sample_n: int = 1, partitions: int
 
 
 def analyse_popular_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Analyser ``count`` over the whole dump."""
-    return popular_lines(prepare(dump_lines(spark, base_dir)))
+    """Analyser ``count`` over the whole dump, written as a table and read back."""
+    return publish(popular_lines(prepare(dump_lines(spark, base_dir))), scratch_dir(spark, "popular-lines"))
 
 
 def analyse_sampled_popular_lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -268,8 +270,9 @@ def sort_batch_values(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def popular_lines_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The popular-lines report text per sliding window."""
-    return popular_lines_report(analyse_popular_lines(spark, base_dir))
+    """The popular-lines report text per sliding window, written as a table and read back."""
+    ranked = popular_lines(prepare(dump_lines(spark, base_dir)))
+    return publish(popular_lines_report(ranked), scratch_dir(spark, "popular-lines-report"))
 
 
 def window_summary(lines: DataFrame, seconds: int = STATS_SIZE, center: float = DEVIATION_CENTER) -> DataFrame:
@@ -305,9 +308,9 @@ def batch_summary(lines: DataFrame, seconds: int = BATCH_SIZE) -> DataFrame:
 
 
 def stats_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Report text of the six statistics operations per window."""
+    """Report text of the six statistics operations per window, written as a table and read back."""
     kept = prepare(dump_lines(spark, base_dir))
-    return stats_report(window_summary(kept), batch_summary(kept))
+    return publish(stats_report(window_summary(kept), batch_summary(kept)), scratch_dir(spark, "statistics-report"))
 
 
 # -- words and hashtags -----------------------------------------------------------
@@ -332,7 +335,8 @@ def trending_hashtags_10s(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def hashtag_report_60s(spark: SparkSession, base_dir: str) -> DataFrame:
-    return hashtag_report(trending_hashtags_60s(spark, base_dir), 60)
+    """The report text of trending hashtags per 60 s window, written as a table and read back."""
+    return publish(hashtag_report(trending_hashtags_60s(spark, base_dir), 60), scratch_dir(spark, "hashtag-report"))
 
 
 def hashtag_totals(spark: SparkSession, base_dir: str) -> DataFrame:

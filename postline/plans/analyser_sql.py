@@ -184,3 +184,21 @@ LATE_LINES_SQL = (
     "CAST(count(k.file_time) FILTER (WHERE to_timestamp((epoch_us(k.file_time) // 10000000 + 1) * 10) <= m.watermark) AS BIGINT) AS n_late "
     "FROM marked m JOIN kept k USING (file_name) GROUP BY m.file_name, m.arrived_at, m.watermark, m.n_kept"
 )
+
+RISING_HASHTAGS_SQL = (
+    f"WITH counts AS ({_sliding_counts(_TAGS, 'tag', 60, 5)}), "
+    "grown AS (SELECT c.w, c.key, c.n, coalesce(p.n, 0) AS previous_n FROM counts c "
+    "LEFT JOIN counts p ON p.key = c.key AND p.w = c.w - 12), "
+    "ranked AS (SELECT *, row_number() OVER (PARTITION BY w ORDER BY n - previous_n DESC, key) AS rank FROM grown WHERE n > previous_n) "
+    "SELECT to_timestamp(w * 5) AS window_start, to_timestamp(w * 5 + 60) AS window_end, CAST(rank AS INTEGER) AS rank, key AS tag, "
+    "CAST(n AS BIGINT) AS n, CAST(previous_n AS BIGINT) AS previous_n, CAST(n - previous_n AS BIGINT) AS increase "
+    "FROM ranked WHERE rank <= 10"
+)
+
+COMPACTED_DUMP_SQL = (
+    "WITH files AS (SELECT file_name, list(DISTINCT (line_no, value) ORDER BY (line_no, value)) AS lines FROM dump_lines GROUP BY file_name), "
+    "copies AS (SELECT c.file_name FROM files c JOIN files o ON c.file_name LIKE '% (1).txt' "
+    "AND o.file_name = left(c.file_name, length(c.file_name) - 8) || '.txt' AND o.lines = c.lines) "
+    "SELECT date_trunc('hour', arrived_at) AS hour, file_name, line_no, arrived_at, file_time, value "
+    "FROM dump_lines WHERE file_name NOT IN (SELECT file_name FROM copies)"
+)

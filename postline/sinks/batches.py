@@ -66,3 +66,9 @@ def read_batches(
         return spark.createDataFrame([], schema)
     rows = spark.read.schema(schema).format(file_format).load(path)
     return rows if batch is not None else rows.drop("batch")
+
+
+def publish(df: DataFrame, folder: str, batch: str | int = "all") -> DataFrame:
+    """Write a result as the named batch of a table and return it as the table holds it; a repeated job writes nothing."""
+    write_batch(df, folder, batch)
+    return read_batches(df.sparkSession, folder, df.schema, batch=batch)

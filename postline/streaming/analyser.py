@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postline import schemas
@@ -22,11 +22,11 @@ from postline.operators.features import with_text_features
 from postline.operators.prepare import filter_min_length
 from postline.operators.ranking import top_k_with_total
 from postline.operators.reports import popular_lines_report
-from postline.operators.windows import counted_median_stats
-from postline.plans.analyser import OPERATIONS, late_per_file, prepare
+from postline.operators.windows import counted_median_stats, pane_key_counts, windows_of_panes
+from postline.plans.analyser import OPERATIONS, late_per_file, prepare, tag_occurrences
 from postline.sinks.batches import read_batches, write_batch
 from postline.sources.files import number_lines, scan_lines, stream_landed_table
-from postline.streaming.runner import StreamRun, run_available, run_batches, run_closed_windows
+from postline.streaming.runner import Completed, StreamRun, run_available, run_batches, run_closed_windows, run_in_order
 
 # How far event time may run behind the newest line before its window closes.
 WATERMARK_DELAY = "10 seconds"
@@ -157,6 +157,43 @@ def run_hashtag_trends(spark: SparkSession, folder: str, sink: str, checkpoint:
     return StreamRun(run_closed_windows(spark, sliding_tag_counts(dump_stream(spark, folder), size=size), ranked, sink, checkpoint))
 
 
+RISING_COLUMNS = (
+    "window_start timestamp, window_end timestamp, rank int, tag string, n bigint, previous_n bigint, increase bigint"
+)
+
+
+def rising_hashtags(panes: DataFrame, size: int = 60, slide: int = 5, k: int = 10) -> DataFrame:
+    """From tag counts per pane, the ``k`` tags of each window whose use grew most since the window before it, which ended
+    where it starts."""
+    counts = windows_of_panes(panes, size, slide, key_name="tag")
+    before = counts.select(shift("window_start", size).alias("window_start"), "tag", F.col("n").alias("previous_n"))
+    both = counts.join(before, ["window_start", "tag"], "left").withColumn("previous_n", F.coalesce("previous_n", F.lit(0)))
+    grown = both.withColumn("increase", F.col("n") - F.col("previous_n")).where("increase > 0")
+    rank = F.row_number().over(Window.partitionBy("window_start").orderBy(F.desc("increase"), "tag"))
+    top = grown.withColumn("rank", rank).where(F.col("rank") <= k)
+    return top.select("window_start", "window_end", "rank", "tag", "n", "previous_n", "increase")
+
+
+def run_rising_hashtags(spark: SparkSession, folder: str, sink: str, checkpoint: str, size: int = 60, slide: int = 5) -> StreamRun:
+    """Trends as they start: per sliding window, the hashtags whose use grew most, written as soon as a later pane begins.
+
+    Tag counts per pane wait for the windows that need them, those of the two windows compared.
+    """
+
+    def tag_counts(lines: DataFrame) -> DataFrame:
+        tags = tag_occurrences(lines.select(F.col("arrived_at").alias("ts"), "value"))
+        return pane_key_counts(tags, "ts", "tag", slide, key_name="tag").withColumnRenamed("pane", "bucket")
+
+    def rank(done: Completed, number: int) -> int:
+        rising = rising_hashtags(done.rows.withColumnRenamed("bucket", "pane"), size, slide)
+        write_batch(rising.where((F.col("window_end") > done.since) & (F.col("window_end") <= done.until)), sink, number)
+        return 0
+
+    lines = dump_stream(spark, folder)
+    run_in_order(spark, lines, "arrived_at", slide, tag_counts, rank, f"{sink}-open", checkpoint, 2 * size - slide)
+    return StreamRun(read_batches(spark, sink, RISING_COLUMNS))
+
+
 # Which column of the window statistics answers each operation.
 STATISTICS = {"average": "avg_char_mean", "max": "max_char_sum", "sum": "total_length", "stdev": "rms_deviation"}
 

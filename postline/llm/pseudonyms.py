@@ -16,8 +16,11 @@ from __future__ import annotations
 import hashlib
 import re
 import secrets
+import string
 from collections.abc import Callable
 from datetime import date
+from functools import cache
+from unicodedata import category
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,12 +33,15 @@ MONTHS = "January February March April May June July August September October No
 # Names in full or cut to three letters, and "Sept".
 _MONTH = "(?i:" + "|".join([*MONTHS, "Sept", *(m[:3] for m in MONTHS)]) + r")\b\.?"
 
+# Letters, digits and underscores of any script, with accents that stand behind their letter.
+_WORD = r"\w\u0300-\u036F"
+
 PATTERN = re.compile(
     r"""
-    (?P<email>(?<![\w.+-])[\w.+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)
+    (?P<email>(?<![WORD.+-])[WORD.+-]+@(?:[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+|[WORD-]+(?:\.[WORD-]+)+))
   | (?P<iban>(?<!\w)[A-Z]{2}\d\d(?:\ ?[A-Z0-9]{4}){2,7}(?:\ ?[A-Z0-9]{1,3})?(?!\w))
   | (?<!\w)(?:AKIA|ASIA|ghp_|sk-)(?P<access_key>[A-Za-z0-9]{16,})
-  | (?i:pass(?:word|wd)|token|secret|api[_-]?key)\ ?[=:]\ ?["']?(?P<secret>[A-Za-z0-9_+/.-]{6,})
+  | (?i:pass(?:word|wd)|token|secret|api[_-]?key)\ ?[=:]\ ?["']?(?P<secret>[WORD+/.-]{6,})
   | (?P<iso_date>(?<![\w./-])(?:19|20)\d\d(?P<iso_mark>[./-])\d{1,2}(?P=iso_mark)\d{1,2}(?:(?=T\d)|(?![\w-])))
   | (?P<date>(?<![\w./])\d{1,2}(?P<mark>[./-])\d{1,2}(?P=mark)(?:19|20)\d\d(?!\w))
   | (?P<written_date>(?<!\w)(?:MONTH\s*\d{1,2}(?:st|nd|rd|th)?\b|\d{1,2}(?:st|nd|rd|th)?\s+(?:of\s+)?MONTH),?\s*(?:19|20)\d\d(?!\w))
@@ -44,7 +50,7 @@ PATTERN = re.compile(
   | (?P<card>(?<![\w-])(?:\d{13,19}|\d{4}(?P<gap>[ -])\d{4}(?P=gap)\d{4}(?P=gap)\d{4}|\d{4}[ ]\d{6}[ ]\d{5})(?!\w))
   | (?:(?<!\w)\+\d{1,3}[ .-]?)?(?P<phone>(?<![\w(])(?:\(\d{3}\)[ ]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w))
   | (?<!\w)\+\d{1,2}[ .-]?(?P<phone_abroad>\d(?:[ .-]?\d){6,12})(?!\w)
-    """.replace("MONTH", _MONTH),
+    """.replace("MONTH", _MONTH).replace("WORD", _WORD),
     re.VERBOSE,
 )
 # Every value above holds a digit, an at sign, or follows one of these marks.
@@ -75,26 +81,35 @@ def permute(value: int, size: int, key: bytes, tweak: str, allowed: Callable[[in
             return value
 
 
-def _characters(text: str, key: bytes, tweak: str, letters: int = 26) -> str:
-    """Permute the ASCII letters and digits of ``text``; everything else, and letter case, is format."""
-    sizes = [10 if c.isdigit() else letters for c in text if c.isascii() and c.isalnum()]
-    if not sizes:
-        return text
+@cache
+def alphabet(char: str) -> str:
+    """The characters that may take the place of a lower-case letter or a digit: a to z, 0 to 9, or, in other scripts, those of
+    its kind among its neighbours in Unicode."""
+    if char.isascii():
+        return string.digits if char.isdigit() else string.ascii_lowercase
+    first = ord(char) & ~0x7F
+    near = map(chr, range(max(first, 0x80), first + 0x80))
+    same = lambda c: category(c) == category(char) and (c.upper() == c) == (char.upper() == char) and c.upper().lower() == c
+    found = "".join(c for c in near if same(c))
+    return found if char in found else char
+
+
+def _characters(text: str, key: bytes, tweak: str, hexadecimal: bool = False) -> str:
+    """Permute the letters and digits of ``text``, each within its alphabet; everything else, and letter case, is format."""
+    lower = [c.lower() if len(c.lower()) == 1 else c for c in text]
+    places = [i for i, c in enumerate(lower) if c.isalnum()]
+    alphabets = ["abcdef" if hexadecimal and lower[i].isalpha() else alphabet(lower[i]) for i in places]
     value, size = 0, 1
-    for c, n in zip((c for c in text if c.isascii() and c.isalnum()), sizes):
-        value, size = value * n + (int(c) if n == 10 else ord(c.lower()) - 97), size * n
-    shape = "".join("9" if n == 10 else "a" for n in sizes)
+    for i, letters in zip(places, alphabets):
+        value, size = value * len(letters) + letters.index(lower[i]), size * len(letters)
+    if size == 1:
+        return text
+    shape = "".join(letters[0] for letters in alphabets)
     value = permute(value, size, key, f"{tweak}:{shape}")
-    new = []
-    for n in reversed(sizes):
-        value, digit = divmod(value, n)
-        new.append(str(digit) if n == 10 else chr(97 + digit))
-    out = []
-    for c in text:
-        if c.isascii() and c.isalnum():
-            out.append(new.pop().upper() if c.isupper() else new.pop())
-        else:
-            out.append(c)
+    out = list(text)
+    for i, letters in zip(reversed(places), reversed(alphabets)):
+        value, new = divmod(value, len(letters))
+        out[i] = letters[new].upper() if text[i] != lower[i] else letters[new]
     return "".join(out)
 
 
@@ -176,8 +191,15 @@ def _day(year: str, month: str, day: str) -> int | None:
         return None
 
 
-def _new_day(day: int, key: bytes, allowed: Callable[[int], bool] = lambda v: True) -> date:
-    return date.fromordinal(FIRST_DAY + permute(day, LAST_DAY - FIRST_DAY + 1, key, "date", allowed))
+def _after_twelfth(day: int) -> bool:
+    return date.fromordinal(FIRST_DAY + day).day > 12
+
+
+def _new_day(day: int, key: bytes) -> date:
+    """The date that stands for another in all forms.  Days after the 12th map to such days, as only these can be told from
+    months wherever the month may come first."""
+    same = lambda v: _after_twelfth(v) == _after_twelfth(day)
+    return date.fromordinal(FIRST_DAY + permute(day, LAST_DAY - FIRST_DAY + 1, key, "date", same))
 
 
 def _in_digits(parts: list[str], new: list[int], mark: str) -> str:
@@ -196,14 +218,14 @@ def _iso_date(text: str, key: bytes) -> str | None:
 
 
 def _date(text: str, key: bytes) -> str | None:
-    """Day first; month first where only that gives a date.  Such dates map to others that only that reading gives."""
+    """Day first; month first where only that gives a date."""
     mark = next(c for c in text if not c.isdigit())
     first, second, year = parts = text.split(mark)
     if (day := _day(year, second, first)) is not None:
         new = _new_day(day, key)
         return _in_digits(parts, [new.day, new.month, new.year], mark)
     if (day := _day(year, first, second)) is not None:
-        new = _new_day(day, key, lambda v: date.fromordinal(FIRST_DAY + v).day > 12)
+        new = _new_day(day, key)
         return _in_digits(parts, [new.month, new.day, new.year], mark)
     return None
 
@@ -238,7 +260,7 @@ def _phone(text: str, key: bytes) -> str:
 def _secret(text: str, key: bytes) -> str:
     is_hex = re.fullmatch(r"[0-9a-fA-F]+", text) is not None
     if is_hex:
-        return _characters(text, key, "hex", letters=6)
+        return _characters(text, key, "hex", hexadecimal=True)
     while True:  # on until the result isn't hexadecimal either
         text = _characters(text, key, "secret")
         if re.fullmatch(r"[0-9a-fA-F]+", text) is None:
@@ -278,18 +300,20 @@ def replace_values(text: str, key: bytes) -> tuple[str, int]:
     return ("".join(out) + text[done:], found) if found else (text, 0)
 
 
+_session_keys: dict[str, bytes] = {}
+
+
 def session_key(spark: SparkSession) -> bytes:
-    """The secret key in the setting ``spark.postline.pseudonymKey`` (16 to 64 bytes).
+    """The secret key, 16 to 64 bytes, from the file that the setting ``spark.postline.pseudonymKeyFile`` names.
 
-    Without the setting a random key is made for the session: values then stay linked within it, and nobody can
-    reverse them later.
+    Spark logs its settings, so the key itself never is one.  The file is only read here, by the driver.  Without the setting a
+    random key is made for the application: values then stay linked within it, and nobody can reverse them later.
     """
-    name = "spark.postline.pseudonymKey"
-    key = spark.conf.get(name, None)
-    if key is None:
-        key = secrets.token_hex(32)
-        spark.conf.set(name, key)
-    return key.encode()
+    path = spark.conf.get("spark.postline.pseudonymKeyFile", None)
+    if path:
+        with open(path, "rb") as f:
+            return f.read().strip()
+    return _session_keys.setdefault(spark.sparkContext.applicationId, secrets.token_bytes(32))
 
 
 def pseudonymized(text: Column | str, key: bytes) -> Column:

@@ -7,6 +7,9 @@ import math
 import os
 import random
 import re
+import subprocess
+import sys
+from datetime import datetime
 
 import pyarrow as pa
 import pytest
@@ -72,6 +75,66 @@ def test_pseudonyms_keep_the_format(text, pattern):
     assert pseudonyms.replace_values(new, KEY)[1] == 1  # still valid
 
 
+# Made up for the test as well.
+@pytest.mark.parametrize(
+    "text, name",
+    [
+        ("write to мария@example.com now", "мария"),
+        ("write to МАРИЯ@почта.рф now", "МАРИЯ"),
+        ("jörg.müller@example.com", "jörg.müller"),
+        ("jo\u0308rg@example.com", "jo\u0308rg"),
+        ("password: hünter22x", "hünter22x"),
+        ("田中太郎@example.com", "田中太郎"),
+    ],
+)
+def test_no_name_stays_readable(text, name):
+    new, found = pseudonyms.replace_values(text, KEY)
+    assert found == 1 and len(new) == len(text) and pseudonyms.replace_values(text, KEY) == (new, 1)
+    start = text.index(name)
+    same = [c for c, d in zip(name, new[start:]) if c == d and c.isalnum()]
+    assert len(same) <= len(name) // 2
+
+
+def test_a_date_has_one_pseudonym_in_all_forms():
+    def read(text):
+        for form in ("%Y-%m-%d", "%d.%m.%Y", "%m/%d/%Y", "%B %d, %Y", "%d %B %Y"):
+            try:
+                return datetime.strptime(text, form)
+            except ValueError:
+                pass
+
+    for forms in (["1999-12-31", "31.12.1999", "12/31/1999", "December 31, 1999", "31 December 1999"], ["2004-03-05", "05.03.2004", "5 March 2004"]):
+        new = {read(pseudonyms.replace_values(form, KEY)[0]) for form in forms}
+        assert len(new) == 1 and new != {read(forms[0])}
+
+
+def test_the_key_is_in_no_event_log(tmp_path):
+    """Spark writes settings and plans to its event log; a key from a file and a random one must not be among them."""
+    key = "made-up-key-for-the-event-log-test"
+    (tmp_path / "key").write_text(key)
+    (tmp_path / "log").mkdir()
+    job = f"""
+import sys
+from postline.llm import pseudonyms
+from postline.session import build_session
+log = {{"spark.eventLog.enabled": "true", "spark.eventLog.dir": "file:{tmp_path}/log", "spark.eventLog.compress": "false"}}
+spark = build_session("local[1]", **log)
+docs = spark.createDataFrame([("card 4111111111111111",)], "text string")
+random_key = pseudonyms.session_key(spark)
+assert random_key == pseudonyms.session_key(spark)
+first = pseudonyms.pseudonymize(docs, random_key).first()
+spark.conf.set("spark.postline.pseudonymKeyFile", "{tmp_path}/key")
+assert pseudonyms.session_key(spark) == b"{key}"
+assert pseudonyms.pseudonymize(docs, pseudonyms.session_key(spark)).first() != first
+spark.stop()
+print(random_key.hex())
+"""
+    done = subprocess.run([sys.executable, "-c", job], capture_output=True, text=True, check=True, timeout=300)
+    logged = b"".join(f.read_bytes() for f in (tmp_path / "log").rglob("*") if f.is_file())
+    assert b"SparkListenerJobEnd" in logged
+    assert key.encode() not in logged and done.stdout.split()[-1].encode() not in logged
+
+
 def test_values_that_fail_their_check_stay():
     text = "4111 1111 1111 1112, 2021-02-30, 300.1.1.1, GB83 WEST 1234 5698 7654 32, 12:30, 3.14"
     assert pseudonyms.replace_values(text, KEY) == (text, 0)

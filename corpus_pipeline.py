@@ -53,8 +53,17 @@ STAGES = [
 ]
 
 
+# Rows that Spark hands to Python at once: whole documents, so fewer than by default.
+BATCH_SETTING, BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch", "1000"
+
+
 def run(spark: SparkSession, base_dir: str) -> DataFrame:
-    docs = read_table(spark, base_dir, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, base_dir), name.replace(" ", "-"))
-    return docs
+    before = spark.conf.get(BATCH_SETTING)
+    spark.conf.set(BATCH_SETTING, BATCH_ROWS)
+    try:
+        docs = read_table(spark, base_dir, "documents")
+        for name, stage in STAGES:
+            docs = stored(stage(spark, docs, base_dir), name.replace(" ", "-"))
+        return docs
+    finally:
+        spark.conf.set(BATCH_SETTING, before)

@@ -29,6 +29,7 @@ from postline.llm.words import blocks, give_back_memory, mix
 SHARD_BYTES = 1 << 23
 BUCKET_BYTES = 1 << 23
 TEXTS_AT_ONCE = 500
+RANKED_APART = 64
 
 BREAKS = np.zeros(256, dtype=bool)
 BREAKS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
@@ -202,6 +203,12 @@ def collocations(docs: DataFrame, max_words: int = 3, min_count: int = 10, text:
 
 
 def strongest(found: DataFrame, k: int) -> DataFrame:
-    """The first ``k`` phrases of each language with their ``rank``: by score, then by count, then in byte order."""
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    """The first ``k`` phrases of each language with their ``rank``: by score, then by count, then in byte order.
+
+    A language's phrases are first ranked in ``RANKED_APART`` parts, so no task gets more than the best of each part.
+    """
+    order = F.desc("score"), F.desc("a"), "phrase"
+    part = F.pmod(F.xxhash64("phrase"), F.lit(RANKED_APART))
+    apart = F.row_number().over(Window.partitionBy("lang", "part").orderBy(*order))
+    best = found.withColumn("part", part).withColumn("rank", apart).where(F.col("rank") <= k).drop("part", "rank")
+    return best.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order))).where(F.col("rank") <= k)

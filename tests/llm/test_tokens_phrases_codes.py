@@ -126,6 +126,13 @@ def test_longer_phrases(spark):
     assert found["b c d"] == 3 and found["a b c d"] == 2 and found["d a b c d"] == 1 and "d b" not in found
 
 
+def test_ranking_in_parts_finds_the_first_of_all(spark):
+    rows = [("en", f"p {i}", i * 7919 % 50, i % 3) for i in range(2000)]
+    found = collocations.strongest(spark.createDataFrame(rows, "lang string, phrase string, score long, a long"), 30)
+    expected = sorted(rows, key=lambda r: (-r[2], -r[3], r[1]))[:30]
+    assert [r.phrase for r in found.orderBy("rank").collect()] == [r[1] for r in expected]
+
+
 def test_no_phrases_in_an_empty_table(spark):
     docs = spark.createDataFrame([], "text string, lang string")
     assert collocations.strongest(collocations.collocations(docs), 5).count() == 0

@@ -198,8 +198,15 @@ def collocations(docs: DataFrame, max_words: int = 3, min_count: int = 10, text:
     inside = inside.groupBy("lang", _part("words", F.col("start"), F.col("size")).alias("phrase")).agg(F.max("f").alias("within"))
     kept = best.join(inside, ["lang", "phrase"], "left").where(F.coalesce(100 * F.col("within") < 50 * F.col("cut.a"), F.lit(True)))
 
-    totals = counts.where(F.col("phrase") == "").select("lang", F.col("f").alias("n"))
-    return kept.join(totals, "lang").select("lang", "phrase", "cut.a", "cut.l", "cut.r", "n", "cut.score")
+    # One language may hold most phrases, so its total is joined to each part of them.
+    every_part = F.explode(F.sequence(F.lit(0), F.lit(RANKED_APART - 1))).alias("part")
+    totals = counts.where(F.col("phrase") == "").select("lang", F.col("f").alias("n"), every_part)
+    kept = kept.withColumn("part", _phrase_part())
+    return kept.join(totals, ["lang", "part"]).select("lang", "phrase", "cut.a", "cut.l", "cut.r", "n", "cut.score")
+
+
+def _phrase_part() -> Column:
+    return F.pmod(F.xxhash64("phrase"), F.lit(RANKED_APART)).cast("int")
 
 
 def strongest(found: DataFrame, k: int) -> DataFrame:
@@ -208,7 +215,6 @@ def strongest(found: DataFrame, k: int) -> DataFrame:
     A language's phrases are first ranked in ``RANKED_APART`` parts, so no task gets more than the best of each part.
     """
     order = F.desc("score"), F.desc("a"), "phrase"
-    part = F.pmod(F.xxhash64("phrase"), F.lit(RANKED_APART))
     apart = F.row_number().over(Window.partitionBy("lang", "part").orderBy(*order))
-    best = found.withColumn("part", part).withColumn("rank", apart).where(F.col("rank") <= k).drop("part", "rank")
+    best = found.withColumn("part", _phrase_part()).withColumn("rank", apart).where(F.col("rank") <= k).drop("part", "rank")
     return best.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order))).where(F.col("rank") <= k)

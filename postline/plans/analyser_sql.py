@@ -202,3 +202,24 @@ COMPACTED_DUMP_SQL = (
     "SELECT date_trunc('hour', arrived_at) AS hour, file_name, line_no, arrived_at, file_time, value "
     "FROM dump_lines WHERE file_name NOT IN (SELECT file_name FROM copies)"
 )
+
+_LINE_TAGS = (
+    "SELECT id, unnest(tags) AS tag FROM (SELECT row_number() OVER () AS id, "
+    "list_distinct(list_filter(string_split(value, ' '), lambda t: starts_with(t, '#'))) AS tags FROM dump_lines)"
+)
+
+RELATED_HASHTAGS_SQL = (
+    f"WITH line_tags AS MATERIALIZED ({_LINE_TAGS}), totals AS (SELECT tag, count(*) AS total FROM line_tags GROUP BY tag), "
+    "pairs AS (SELECT a.tag, b.tag AS related_tag, count(*) AS n_both FROM line_tags a JOIN line_tags b "
+    "ON a.id = b.id AND a.tag <> b.tag GROUP BY ALL), "
+    "alike AS (SELECT p.*, n_both / (a.total + b.total - n_both) AS similarity FROM pairs p "
+    "JOIN totals a ON a.tag = p.tag JOIN totals b ON b.tag = p.related_tag) "
+    "SELECT tag, CAST(row_number() OVER (PARTITION BY tag ORDER BY similarity DESC, related_tag) AS INTEGER) AS rank, "
+    "related_tag, n_both, similarity FROM alike QUALIFY rank <= 10"
+)
+
+HASHTAG_HISTORY_SQL = (
+    "SELECT to_timestamp(epoch_us(file_time) // 60000000 * 60) AS minute_start, tag, count(*) AS n, max(arrived_at) AS last_arrived_at "
+    "FROM (SELECT file_time, arrived_at, unnest(list_filter(string_split(value, ' '), lambda t: starts_with(t, '#'))) AS tag "
+    "FROM dump_lines) GROUP BY ALL"
+)

@@ -86,3 +86,12 @@ _POST_LINES = (
 )
 
 POPULAR_POST_LINES_SQL = _top10(_sliding_counts(_POST_LINES, "value", 10, 5), 5, 10, "key", "distinct_keys")
+
+REPEATED_LINES_SQL = (
+    "WITH once AS (SELECT DISTINCT ON (post_id) post_id, created_at, user_id, text FROM posts ORDER BY post_id, received_at), "
+    "lines AS (SELECT post_id, created_at, user_id, unnest(list_distinct(regexp_split_to_array(text, '\\r\\n|\\r|\\n'))) AS line FROM once), "
+    f"kept AS (SELECT *, count(*) OVER (PARTITION BY line, user_id) AS by_author FROM lines WHERE {_u16len('line')} > 3) "
+    "SELECT line, count(*) AS n_posts, count(DISTINCT user_id) AS n_authors, max(by_author) AS max_author_posts, "
+    "first(post_id ORDER BY created_at, post_id) AS first_post_id, first(user_id ORDER BY created_at, post_id) AS first_user_id, "
+    "min(created_at) AS first_created_at, max(created_at) AS last_created_at FROM kept GROUP BY line HAVING count(*) > 1"
+)

@@ -73,7 +73,7 @@ def merge_by_key(
 
     # An interrupted merge has used up its number.
     number = max(number, last_batch(spark, f"{folder}/rows", 1 << 31) or 0) + 1
-    dealt = merged.select(*columns.names, part.alias("part_no")).repartition(parts, "part_no")
+    dealt = merged.select(*columns.names, part.alias("part_no")).repartition(max(len(touched), 1), "part_no")
     write_batch(dealt, f"{folder}/rows", number, partition_by=("part_no",))
     written = read_batches(spark, f"{folder}/rows", "part_no int", batch=number).distinct().collect()
     merges = {p: m for p, m in merges.items() if p not in touched} | {r.part_no: number for r in written}

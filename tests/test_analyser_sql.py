@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from postline.plans import analyser, analyser_sql, compaction, rows
+from postline.plans import analyser, analyser_sql, compaction, origins, rows
 from tests.compare import assert_same_rows, duck
 
 CASES = [
@@ -34,6 +34,7 @@ CASES = [
     (analyser.hashtag_report_60s, analyser_sql.HASHTAG_REPORT_60S_SQL),
     (analyser.late_lines, analyser_sql.LATE_LINES_SQL),
     (compaction.compact_dump, analyser_sql.COMPACTED_DUMP_SQL),
+    (origins.related_hashtags, analyser_sql.RELATED_HASHTAGS_SQL),
 ]
 
 

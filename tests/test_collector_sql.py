@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from postline.plans import collector, collector_sql
+from postline.plans import collector, collector_sql, origins
 from tests.compare import assert_same_rows, duck
 
 CASES = [
@@ -16,6 +16,7 @@ CASES = [
     (collector.drop_geotagged_job, collector_sql.DROP_GEOTAGGED_SQL),
     (collector.track_keywords_job, collector_sql.TRACK_KEYWORDS_SQL),
     (collector.popular_post_lines_job, collector_sql.POPULAR_POST_LINES_SQL),
+    (origins.trace_repeated_lines, collector_sql.REPEATED_LINES_SQL),
 ]
 
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -132,7 +133,9 @@ class LanguageModel:
                 words, counts, first = [], [], i + 1
         return out
 
-    def _means(self, words: list[str], counts: np.ndarray) -> np.ndarray:
+    def _stretches(self, words: list[str], counts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """The words of texts of ``counts`` words, some stretches at a time: the text of each stretch, the places of their words
+        among all, which cells of a stretch hold a word, and the language probabilities of each cell."""
         numbers = self.numbers(words)
         ends = np.cumsum(counts)
         n_stretches = -(-counts // STRETCH)
@@ -140,7 +143,6 @@ class LanguageModel:
         place = np.arange(len(owner)) - np.repeat(np.cumsum(n_stretches) - n_stretches, n_stretches)
         starts = (ends - counts)[owner] + place * STRETCH
         lengths = np.minimum(ends[owner] - starts, STRETCH)
-        sums = np.zeros((len(counts), len(self.languages)))
         order = np.argsort(-lengths, kind="stable")
         for at in range(0, len(order), 512):
             rows = order[at : at + 512]
@@ -148,9 +150,42 @@ class LanguageModel:
             scores = np.zeros((*inside.shape, len(self.languages)), np.float32)
             where = (starts[rows, None] + np.arange(inside.shape[1]))[inside]
             scores[inside] = self.scores[numbers[where]]
-            np.add.at(sums, owner[rows], posteriors(scores, lengths[rows], self.changes)[0].sum(axis=1))
+            yield owner[rows], where, inside, posteriors(scores, lengths[rows], self.changes)[0]
+
+    def _means(self, words: list[str], counts: np.ndarray) -> np.ndarray:
+        sums = np.zeros((len(counts), len(self.languages)))
+        for owner, _, _, found in self._stretches(words, counts):
+            np.add.at(sums, owner, found.sum(axis=1))
         return sums / np.maximum(counts, 1)[:, None]
 
+    def spans(self, texts: Iterable[str | None]) -> Iterator[list[tuple[int, int, str]]]:
+        """For each text, where it is in one language: first character, the one after the last, and the language."""
+        places, counts = [], []
+        words: list[str] = []
+        for text in texts:
+            own = [m for m in WORD.finditer(text or "") if any(map(str.isalpha, m[0]))]
+            words += [m[0].lower() for m in own]
+            places.append([m.span() for m in own])
+            counts.append(len(own))
+            if len(words) >= WORDS_AT_ONCE:
+                yield from self._joined(words, places, counts)
+                words, places, counts = [], [], []
+        yield from self._joined(words, places, counts)
+
+    def _joined(self, words: list[str], places: list[list[tuple[int, int]]], counts: list[int]) -> Iterator[list[tuple[int, int, str]]]:
+        best = np.zeros(len(words), np.int64)
+        for _, where, inside, found in self._stretches(words, np.array(counts, dtype=np.int64)):
+            best[where] = found.argmax(axis=2)[inside]
+        labels = iter(best.tolist())
+        for own in places:
+            spans: list[tuple[int, int, str]] = []
+            for (start, end), label in zip(own, labels):
+                language = self.languages[label]
+                if spans and spans[-1][2] == language:
+                    start = spans.pop()[0]
+                spans.append((start, end, language))
+            yield spans
+
 
 def train(texts: list[tuple[str, str]], seed: int = 0) -> LanguageModel:
     """Learn from pairs of a text and its language."""
@@ -221,3 +256,22 @@ def detected(text: Column | str, model: LanguageModel) -> Column:
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(score)], names=["language", "score"])
 
     return detect(text)
+
+
+SPANS = T.ArrayType(
+    T.StructType([T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType()), T.StructField("language", T.StringType())])
+)
+
+
+def language_spans(text: Column | str, model: LanguageModel) -> Column:
+    """The parts of a text that are in one language each, in order: ``start``, ``end`` (characters, from 0) and ``language``.
+
+    A part goes from its first word to its last.  Null texts and those without a letter have none.
+    """
+
+    @arrow_udf(SPANS)
+    def find(texts: pa.Array) -> pa.Array:
+        found = [[dict(zip(("start", "end", "language"), s)) for s in spans] for spans in model.spans(t.as_py() for t in texts)]
+        return pa.array(found, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("language", pa.string())])))
+
+    return find(text)

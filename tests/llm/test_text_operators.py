@@ -244,6 +244,20 @@ def test_languages_of_held_out_and_mixed_texts(spark):
     assert 0.7 < rows[-4].found.score < 0.8  # three quarters of its words
 
 
+def test_language_spans_of_mixed_texts(spark, monkeypatch):
+    source = random.Random(7)
+    text = lambda language, n: " ".join("".join(source.choices(SYLLABLES[language], k=source.randint(2, 4))) for _ in range(n))
+    learnt = language_id.train([(text(g, 60), g) for g in SYLLABLES for _ in range(40)])
+    monkeypatch.setattr(language_id, "WORDS_AT_ONCE", 50)
+    first, second = text("aa", 30), text("bb", 400)
+    asked = [None, "", "12 ² !", f"1: {first} -- {second}.", second]
+    docs = spark.createDataFrame(list(enumerate(asked)), "id int, text string")
+    found = {r.id: [tuple(s) for s in r.spans] for r in docs.select("id", language_id.language_spans("text", learnt).alias("spans")).collect()}
+    assert found[0] == found[1] == found[2] == []
+    assert found[3] == [(3, 3 + len(first), "aa"), (7 + len(first), 7 + len(first) + len(second), "bb")]
+    assert found[4] == [(0, len(second), "bb")]
+
+
 def test_no_language_to_learn(spark, odd_documents):
     learnt = language_id.learn(odd_documents.limit(0), F.lit(True))
     assert {r[0] for r in odd_documents.select(language_id.detected("text", learnt)["language"]).collect()} == {"und"}

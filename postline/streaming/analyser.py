@@ -2,44 +2,65 @@
 
 Each landed file holds the lines of one dump file, and the file source picks
 files up in modification-time order.  Every stream keeps lines longer than
-three UTF-16 units, stamps them with an event time and aggregates per window
-in append mode: a window is written once, whole, when the watermark passes
+three UTF-16 units, stamps them with an event time and aggregates per window:
+a window is written once, whole, when the watermark passes
 its end, so the sink only ever grows.  Ranked results and report
-texts are made and written batch by batch as windows close.
+texts are made and written batch by batch as windows close.  How files are
+grouped into batches changes no result.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postline import schemas
-from postline.functions.text import DEVIATION_CENTER, hashtags
-from postline.functions.time import shift
+from postline.functions.text import DEVIATION_CENTER, hashtags, utf16_length
+from postline.functions.time import bucket_start, shift, sliding_starts
 from postline.operators.features import with_text_features
 from postline.operators.prepare import filter_min_length
 from postline.operators.ranking import top_k_with_total
 from postline.operators.reports import popular_lines_report
 from postline.operators.windows import counted_median_stats, pane_key_counts, windows_of_panes
-from postline.plans.analyser import OPERATIONS, late_per_file, prepare, tag_occurrences
+from postline.plans.analyser import (
+    LATENESS_DELAY_SECONDS,
+    OPERATIONS,
+    late_per_file,
+    prepare,
+    tag_occurrences,
+    watermarks_met,
+)
 from postline.sinks.batches import read_batches, write_batch
 from postline.sources.files import number_lines, scan_lines, stream_landed_table
-from postline.streaming.runner import Completed, StreamRun, run_available, run_batches, run_closed_windows, run_in_order
+from postline.streaming.runner import (
+    Completed,
+    StreamRun,
+    Waiting,
+    read_waiting,
+    run_available,
+    run_batches,
+    run_closed_windows,
+    run_in_order,
+    write_waiting,
+)
 
 # How far event time may run behind the newest line before its window closes.
 WATERMARK_DELAY = "10 seconds"
 
-# Files per micro-batch when arrival order alone decides the window; batch
-# boundaries do not change the result then, only the number of batches.
-FILES_PER_TRIGGER = 64
+# Size of the files in a micro-batch.  A batch costs seconds whatever it holds, so many small files should share one.
+BYTES_PER_TRIGGER = 128 << 20
 
+# Set to limit micro-batches by their number of files instead.
+FILES_PER_TRIGGER = None
 
-def dump_stream(spark: SparkSession, folder: str, files_per_trigger: int | None = FILES_PER_TRIGGER) -> DataFrame:
+
+def dump_stream(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:
     """Landed dump lines as a stream: ``file_name, line_no, arrived_at,
     file_time, value``."""
-    return stream_landed_table(spark, folder, schemas.DUMP_LINES, files_per_trigger)
+    return stream_landed_table(spark, folder, schemas.DUMP_LINES, files_per_trigger or FILES_PER_TRIGGER, BYTES_PER_TRIGGER)
 
 
 def follow_lines(
@@ -77,16 +98,6 @@ def _sliding_counts(rows: DataFrame, ts: str, key: str, size: int, slide: int) -
     return counts.select(*_window_cols(), key, F.col("n").cast("bigint").alias("n"))
 
 
-def sliding_event_counts(lines: DataFrame, ts: str = "file_time", size: int = 10, slide: int = 5) -> DataFrame:
-    """As :func:`sliding_line_counts` for lines that may be late.  A late line can miss its pane and still be in time for a
-    window, so here each line is counted in its windows directly."""
-    kept = filter_min_length(lines.select(ts, "value"), "value").withWatermark(ts, WATERMARK_DELAY)
-    counts = kept.groupBy(F.window(ts, f"{size} seconds", f"{slide} seconds"), F.col("value").alias("key")).agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    return counts.select(*_window_cols(), "key", F.col("n").cast("bigint").alias("n"))
-
-
 def window_stats(lines: DataFrame, ts: str = "arrived_at", size: int = 10, center: float = DEVIATION_CENTER) -> DataFrame:
     """Streaming ``average``, ``max``, ``sum`` and ``stdev`` per tumbling
     window."""
@@ -116,17 +127,6 @@ def batch_median(values: DataFrame, size: int = 5) -> DataFrame:
     return stats.select("window_start", shift("window_start", size).alias("window_end"), F.col("n").cast("bigint").alias("n"), *named)
 
 
-def tumbling_total_length(lines: DataFrame, ts: str = "file_time", size: int = 10) -> DataFrame:
-    """Streaming count and total UTF-16 length per tumbling window of
-    ``ts``; lines whose window already closed are dropped as late."""
-    kept = filter_min_length(lines.select(ts, "value"), "value").withWatermark(ts, WATERMARK_DELAY)
-    feats = with_text_features(kept, "value")
-    stats = feats.groupBy(F.window(ts, f"{size} seconds")).agg(
-        F.count(F.lit(1)).cast("bigint").alias("n"), F.sum("text_length").cast("bigint").alias("total_length")
-    )
-    return stats.select(*_window_cols(), "n", "total_length")
-
-
 def sliding_tag_counts(lines: DataFrame, ts: str = "arrived_at", size: int = 60, slide: int = 5) -> DataFrame:
     """Streaming occurrences of each hashtag per sliding window."""
     tags = lines.select(ts, F.explode(hashtags("value")).alias("tag")).withWatermark(ts, WATERMARK_DELAY)
@@ -249,22 +249,89 @@ def run_batch_median(spark: SparkSession, folder: str, sink: str, checkpoint: st
     return StreamRun(run_closed_windows(spark, batch_values(dump_stream(spark, folder)), batch_median, sink, checkpoint))
 
 
-# With one stateful operator, Spark can check lateness against the watermark that all earlier batches gave.  By default
-# it uses the one before, which lags by a batch.
-LATEST_WATERMARK = ("spark.sql.streaming.statefulOperator.allowMultiple", "false")
+@dataclass
+class EventWindows:
+    """What an event-time stream makes of the lines in its windows.
+
+    ``rows`` turns lines (``window_start, value``) into rows that ``add_up`` can add to each other, and to sums of earlier rows.
+    ``finish`` makes the result of closed windows.
+    """
+
+    size: int
+    slide: int
+    rows: Callable[[DataFrame], DataFrame]
+    add_up: Callable[[DataFrame], DataFrame]
+    finish: Callable[[DataFrame], DataFrame]
 
 
-def _run_late(spark: SparkSession, folder: str, run: Callable[[], StreamRun], slide: int, sink: str, checkpoint: str) -> StreamRun:
-    """Run a stream in event time (``file_time``), and beside it one that writes how many lines of each file came too late."""
-    name, value = LATEST_WATERMARK
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
-    try:
-        done = run()
-    finally:
-        spark.conf.set(name, before)
-    done.late = run_late_lines(spark, folder, slide, f"{sink}-late", f"{checkpoint}-late")
-    return done
+def _statistic_rows(lines: DataFrame) -> DataFrame:
+    sums = F.col("char_mean").alias("sum_char_mean"), F.col("char_sum").cast("bigint").alias("max_char_sum")
+    lengths = F.col("text_length").cast("bigint").alias("total_length"), F.col("squared_deviation").alias("sum_sq_dev")
+    return with_text_features(lines, "value").select("window_start", F.lit(1).cast("bigint").alias("n"), *sums, *lengths)
+
+
+def _add_statistics(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("window_start").agg(
+        *[(F.max if name == "max_char_sum" else F.sum)(name).alias(name) for name in rows.columns if name != "window_start"]
+    )
+
+
+def _statistics(sums: DataFrame) -> DataFrame:
+    mean = lambda name: F.col(name) / F.col("n")
+    return sums.select(
+        "window_start", "window_end", "n", mean("sum_char_mean").alias("avg_char_mean"), "max_char_sum", "total_length",
+        F.sqrt(mean("sum_sq_dev")).alias("rms_deviation"),
+    )
+
+
+LATE_WINDOW_STATS = EventWindows(10, 10, _statistic_rows, _add_statistics, _statistics)
+LATE_TOTAL_LENGTH = EventWindows(
+    10,
+    10,
+    lambda lines: lines.select("window_start", F.lit(1).cast("bigint").alias("n"), utf16_length("value").cast("bigint").alias("total_length")),
+    _add_statistics,
+    lambda sums: sums.select("window_start", "window_end", "n", "total_length"),
+)
+LATE_POPULAR_LINES = EventWindows(
+    10,
+    5,
+    lambda lines: lines.select("window_start", F.col("value").alias("key"), F.lit(1).cast("bigint").alias("n")),
+    lambda rows: rows.groupBy("window_start", "key").agg(F.sum("n").alias("n")),
+    top_k_with_total,
+)
+
+
+def _run_late(spark: SparkSession, folder: str, windows: EventWindows, sink: str, checkpoint: str) -> StreamRun:
+    """Run windows in event time (``file_time``), and beside them a stream that writes how many lines of each file came too late.
+
+    Each file meets the watermark that all files before it gave, also those of its own batch.  Sums of open windows wait for the
+    next batch.
+    """
+    opened = f"{sink}-open"
+    end = shift("window_start", windows.size)
+    finish = lambda sums: windows.finish(sums.withColumn("window_end", end))
+    shape = windows.add_up(windows.rows(spark.createDataFrame([], "window_start timestamp, value string")))
+
+    def handle(batch: DataFrame, number: int) -> None:
+        before = read_waiting(spark, opened, number, shape, "window_start")
+        files = watermarks_met(batch, earlier=before.reached)
+        newest = files.agg(F.max(F.unix_micros("newest"))).first()[0]
+        if newest is None:
+            return
+        newest = max(newest, newest if before.reached is None else before.reached)
+        kept = filter_min_length(batch, "value").join(files.select("file_name", "arrived_at", "watermark"), ["file_name", "arrived_at"])
+        starts = F.explode(sliding_starts(bucket_start("file_time", windows.slide), windows.size, windows.slide))
+        in_time = kept.select(starts.alias("window_start"), "value", "watermark").where(F.col("watermark").isNull() | (end > F.col("watermark")))
+        rows = windows.rows(in_time)
+        sums = windows.add_up(rows if before.rows is None else before.rows.union(rows)).persist()
+        closed = end <= F.timestamp_micros(F.lit(newest - LATENESS_DELAY_SECONDS * 1_000_000))
+        write_batch(finish(sums.where(closed)), sink, number)
+        write_waiting(spark, opened, number, Waiting(sums.where(~closed), newest))
+        sums.unpersist()
+
+    run_batches(dump_stream(spark, folder), handle, checkpoint)
+    late = run_late_lines(spark, folder, windows.slide, f"{sink}-late", f"{checkpoint}-late")
+    return StreamRun(read_batches(spark, sink, finish(shape).schema), late)
 
 
 def run_late_lines(spark: SparkSession, folder: str, slide: int, sink: str, checkpoint: str) -> DataFrame:
@@ -287,20 +354,15 @@ def run_late_lines(spark: SparkSession, folder: str, slide: int, sink: str, chec
 
 
 def run_late_total_length(spark: SparkSession, folder: str, sink: str, checkpoint: str) -> StreamRun:
-    """Event-time totals by ``file_time``, one landed file per micro-batch so
-    the watermark moves at every file boundary."""
-    totals = tumbling_total_length(dump_stream(spark, folder, 1))
-    return _run_late(spark, folder, lambda: run_available(spark, totals, sink, checkpoint), 10, sink, checkpoint)
+    """Line count and total UTF-16 length per window in event time."""
+    return _run_late(spark, folder, LATE_TOTAL_LENGTH, sink, checkpoint)
 
 
 def run_late_window_stats(spark: SparkSession, folder: str, sink: str, checkpoint: str) -> StreamRun:
-    """The four window statistics in event time, one file per batch."""
-    stats = window_stats(dump_stream(spark, folder, 1), "file_time")
-    return _run_late(spark, folder, lambda: run_available(spark, stats, sink, checkpoint), 10, sink, checkpoint)
+    """The four window statistics in event time."""
+    return _run_late(spark, folder, LATE_WINDOW_STATS, sink, checkpoint)
 
 
 def run_late_popular_lines(spark: SparkSession, folder: str, sink: str, checkpoint: str) -> StreamRun:
-    """Popular lines in event time, one file per batch."""
-    counts = sliding_event_counts(dump_stream(spark, folder, 1))
-    run = lambda: StreamRun(run_closed_windows(spark, counts, top_k_with_total, sink, checkpoint))
-    return _run_late(spark, folder, run, 5, sink, checkpoint)
+    """Popular lines in event time."""
+    return _run_late(spark, folder, LATE_POPULAR_LINES, sink, checkpoint)

@@ -16,6 +16,7 @@ START = datetime(2026, 3, 14, 9, tzinfo=timezone.utc)
 RUNS = {
     "batch median": analyser.run_batch_median,
     "analyse": partial(analyser.run_analyse, operation="median"),
+    "history": history.run_hashtag_history,
 }
 
 

@@ -17,6 +17,7 @@ RUNS = {
     "batch median": analyser.run_batch_median,
     "analyse": partial(analyser.run_analyse, operation="median"),
     "history": history.run_hashtag_history,
+    "trends": analyser.run_hashtag_trends,
 }
 
 

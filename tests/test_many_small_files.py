@@ -18,6 +18,7 @@ RUNS = {
     "analyse": partial(analyser.run_analyse, operation="median"),
     "history": history.run_hashtag_history,
     "trends": analyser.run_hashtag_trends,
+    "late popular lines": analyser.run_late_popular_lines,
 }
 
 

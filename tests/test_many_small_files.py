@@ -19,6 +19,7 @@ RUNS = {
     "history": history.run_hashtag_history,
     "trends": analyser.run_hashtag_trends,
     "late popular lines": analyser.run_late_popular_lines,
+    "late total length": analyser.run_late_total_length,
 }
 
 

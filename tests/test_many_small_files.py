@@ -20,6 +20,7 @@ RUNS = {
     "trends": analyser.run_hashtag_trends,
     "late popular lines": analyser.run_late_popular_lines,
     "late total length": analyser.run_late_total_length,
+    "late statistics": analyser.run_late_window_stats,
 }
 
 

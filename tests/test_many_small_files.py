@@ -21,6 +21,7 @@ RUNS = {
     "late popular lines": analyser.run_late_popular_lines,
     "late total length": analyser.run_late_total_length,
     "late statistics": analyser.run_late_window_stats,
+    "rising hashtags": analyser.run_rising_hashtags,
 }
 
 

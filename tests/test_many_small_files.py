@@ -22,6 +22,7 @@ RUNS = {
     "late total length": analyser.run_late_total_length,
     "late statistics": analyser.run_late_window_stats,
     "rising hashtags": analyser.run_rising_hashtags,
+    "popular lines": analyser.run_popular_lines,
 }
 
 

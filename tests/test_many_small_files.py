@@ -23,6 +23,7 @@ RUNS = {
     "late statistics": analyser.run_late_window_stats,
     "rising hashtags": analyser.run_rising_hashtags,
     "popular lines": analyser.run_popular_lines,
+    "report": analyser.run_popular_lines_report,
 }
 
 

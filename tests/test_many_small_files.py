@@ -24,6 +24,7 @@ RUNS = {
     "rising hashtags": analyser.run_rising_hashtags,
     "popular lines": analyser.run_popular_lines,
     "report": analyser.run_popular_lines_report,
+    "trends of 10 s": partial(analyser.run_hashtag_trends, size=10),
 }
 
 

@@ -25,6 +25,7 @@ RUNS = {
     "popular lines": analyser.run_popular_lines,
     "report": analyser.run_popular_lines_report,
     "trends of 10 s": partial(analyser.run_hashtag_trends, size=10),
+    "statistics": analyser.run_window_stats,
 }
 
 

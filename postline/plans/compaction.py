@@ -14,7 +14,7 @@ from postline.sources.tables import read_table
 SECOND_LANDING = " (1).txt"
 
 # Lines per compacted file.
-FILE_LINES = 2_000_000
+FILE_LINES = 1_000_000
 
 
 def landed_once(lines: DataFrame) -> DataFrame:
@@ -34,6 +34,13 @@ def landed_once(lines: DataFrame) -> DataFrame:
     return lines.join(copies, "file_name", "left_anti")
 
 
+def dealt_to_files(kept: DataFrame) -> DataFrame:
+    """Add the number of the ``file`` within its hour that each line goes to."""
+    sizes = kept.groupBy("hour").agg(F.ceil(F.count(F.lit(1)) / FILE_LINES).alias("n_files"))
+    # There is one size for each hour.  Were the lines shuffled to meet them, a busy hour would go to a single task.
+    return kept.join(F.broadcast(sizes), "hour").withColumn("file", F.pmod(F.xxhash64("file_name", "line_no"), F.col("n_files")))
+
+
 def compact(spark: SparkSession, lines: DataFrame, folder: str, batch: str | int = "dump") -> DataFrame:
     """Write the dump's lines to one folder per hour of arrival, in few files, and read them back with their ``hour``.
 
@@ -41,9 +48,7 @@ def compact(spark: SparkSession, lines: DataFrame, folder: str, batch: str | int
     result changes nothing.
     """
     kept = landed_once(lines).withColumn("hour", F.unix_seconds(bucket_start("arrived_at", 3600)))
-    sizes = kept.groupBy("hour").agg(F.ceil(F.count(F.lit(1)) / FILE_LINES).alias("n_files"))
-    dealt = kept.join(sizes, "hour").withColumn("file", F.pmod(F.xxhash64("file_name", "line_no"), F.col("n_files")))
-    write_batch(dealt.repartition("hour", "file").select(*kept.columns), folder, batch, partition_by=("hour",))
+    write_batch(dealt_to_files(kept).repartition("hour", "file").select(*kept.columns), folder, batch, partition_by=("hour",))
     return read_batches(spark, folder, kept.schema).select(F.timestamp_seconds("hour").alias("hour"), *lines.columns)
 
 

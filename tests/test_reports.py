@@ -54,3 +54,18 @@ def test_stats_report_matches_operations(spark, small_dir):
             else:
                 assert lines[0] == f"Result array size: {values[0]}"
                 assert _numbers(lines[1]) == pytest.approx(list(values[1:]), abs=1e-6)
+
+
+def test_a_busy_hour_is_not_shuffled_to_one_task(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from postline.plans.compaction import dealt_to_files
+    from postline.sources.tables import read_table
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables too large to broadcast
+    try:
+        dealt = dealt_to_files(read_table(spark, small_dir, "dump_lines").withColumn("hour", F.hour("arrived_at")))
+        plan = dealt._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan

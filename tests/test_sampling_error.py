@@ -39,3 +39,10 @@ def test_errors_of_sums_and_lists(spark, small_dir):
         errors = [len(full[w] - part[w]) / len(full[w]) for w in part.index]
         row = found["count", n]
         assert (row.windows, row.missed) == (len(full), len(full) - len(part)) and row.mean_error == pytest.approx(sum(errors) / len(errors))
+
+
+def test_lines_are_summed_up_once_for_all_samples(spark, small_dir):
+    """More denominators make no more scans."""
+    lines = analyser.dump_lines(spark, small_dir)
+    scans = [analyser.sampling_errors(lines, d)._jdf.queryExecution().optimizedPlan().toString().count("parquet") for d in ((2,), (2, 4, 8, 16))]
+    assert scans[0] == scans[1]

@@ -1,24 +1,22 @@
 """The analyser as continuous streams over a landing folder of dump files.
 
-Each landed file holds the lines of one dump file, and the file source picks
-files up in modification-time order.  Every stream keeps lines longer than
-three UTF-16 units, stamps them with an event time and aggregates per window:
-a window is written once, whole, when the watermark passes
-its end, so the sink only ever grows.  Ranked results and report
-texts are made and written batch by batch as windows close.  How files are
-grouped into batches changes no result.
+Landed files hold whole dump files, and the file source picks them up in
+modification-time order.  Each batch is summed up per pane, the step by which
+windows slide.  Only these sums wait for the windows that cover them, and a
+window is written once, whole, when the stream's time has passed its end, so the
+sink only ever grows.  How files are grouped into batches changes no result.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postline import schemas
-from postline.functions.text import DEVIATION_CENTER, hashtags, utf16_length
+from postline.functions.text import utf16_length
 from postline.functions.time import bucket_start, shift, sliding_starts
 from postline.operators.features import with_text_features
 from postline.operators.prepare import filter_min_length
@@ -28,6 +26,7 @@ from postline.operators.windows import counted_median_stats, pane_key_counts, wi
 from postline.plans.analyser import (
     LATENESS_DELAY_SECONDS,
     OPERATIONS,
+    count_late,
     late_per_file,
     prepare,
     tag_occurrences,
@@ -40,15 +39,13 @@ from postline.streaming.runner import (
     StreamRun,
     Waiting,
     read_waiting,
-    run_available,
     run_batches,
-    run_closed_windows,
     run_in_order,
     write_waiting,
 )
 
-# How far event time may run behind the newest line before its window closes.
-WATERMARK_DELAY = "10 seconds"
+# How far a line's time may lie behind the newest line before its window closes.
+DELAY_SECONDS = 10
 
 # Size of the files in a micro-batch.  A batch costs seconds whatever it holds, so many small files should share one.
 BYTES_PER_TRIGGER = 128 << 20
@@ -78,46 +75,47 @@ def follow_lines(
     return read_batches(spark, sink, "file_name string, line_no int, ts timestamp, text string")
 
 
-def _window_cols() -> list:
-    return [F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")]
+@dataclass
+class ArrivalWindows:
+    """Windows over lines whose time is that of their arrival.
 
+    ``sums`` turns lines (``arrived_at, value``) into sums per pane of ``slide`` seconds, with the pane's start as ``bucket``.
+    ``windows`` makes windows of the sums of several batches, and ``finish`` the result of those that have closed.
+    """
 
-def sliding_line_counts(
-    lines: DataFrame, ts: str = "arrived_at", size: int = 10, slide: int = 5, delay: str = WATERMARK_DELAY
-) -> DataFrame:
-    """Streaming counts of each kept line per sliding window, emitted once
-    per window after it closes."""
-    kept = filter_min_length(lines.select(ts, "value"), "value").withWatermark(ts, delay)
-    return _sliding_counts(kept.select(ts, F.col("value").alias("key")), ts, "key", size, slide)
-
-
-def _sliding_counts(rows: DataFrame, ts: str, key: str, size: int, slide: int) -> DataFrame:
-    """Counts of ``key`` per pane of ``slide`` seconds, and windows made of these: no row is copied before it is counted."""
-    panes = rows.groupBy(F.window(ts, f"{slide} seconds"), key).agg(F.count(F.lit(1)).alias("n"))
-    counts = panes.groupBy(F.window("window", f"{size} seconds", f"{slide} seconds"), key).agg(F.sum("n").alias("n"))
-    return counts.select(*_window_cols(), key, F.col("n").cast("bigint").alias("n"))
-
-
-def window_stats(lines: DataFrame, ts: str = "arrived_at", size: int = 10, center: float = DEVIATION_CENTER) -> DataFrame:
-    """Streaming ``average``, ``max``, ``sum`` and ``stdev`` per tumbling
-    window."""
-    kept = filter_min_length(lines.select(ts, "value"), "value").withWatermark(ts, WATERMARK_DELAY)
-    feats = with_text_features(kept, "value", center=center)
-    stats = feats.groupBy(F.window(ts, f"{size} seconds")).agg(
-        F.count(F.lit(1)).cast("bigint").alias("n"),
-        F.avg("char_mean").alias("avg_char_mean"),
-        F.max("char_sum").cast("bigint").alias("max_char_sum"),
-        F.sum("text_length").cast("bigint").alias("total_length"),
-        F.sqrt(F.avg("squared_deviation")).alias("rms_deviation"),
-    )
-    return stats.select(*_window_cols(), "n", "avg_char_mean", "max_char_sum", "total_length", "rms_deviation")
+    size: int
+    slide: int
+    sums: Callable[[DataFrame], DataFrame]
+    windows: Callable[[DataFrame], DataFrame]
+    finish: Callable[[DataFrame], DataFrame]
+
+
+def _line_panes(lines: DataFrame) -> DataFrame:
+    return pane_key_counts(filter_min_length(lines, "value"), "arrived_at", "value", 5).withColumnRenamed("pane", "bucket")
+
+
+def _tag_panes(lines: DataFrame) -> DataFrame:
+    tags = tag_occurrences(lines.select(F.col("arrived_at").alias("ts"), "value"))
+    return pane_key_counts(tags, "ts", "tag", 5, key_name="tag").withColumnRenamed("pane", "bucket")
+
+
+def _mean_panes(lines: DataFrame) -> DataFrame:
+    """Counts of each character mean: what waits grows with the different values, one row each."""
+    means = with_text_features(filter_min_length(lines, "value"), "value", vectorized=True)
+    return pane_key_counts(means, "arrived_at", "char_mean", 5, key_name="char_mean").withColumnRenamed("pane", "bucket")
+
+
+def _statistic_panes(lines: DataFrame) -> DataFrame:
+    kept = filter_min_length(lines, "value").select(bucket_start("arrived_at", 10).alias("window_start"), "value")
+    return _add_statistics(_statistic_rows(kept)).withColumnRenamed("window_start", "bucket")
+
+
+def _key_windows(size: int, key: str) -> Callable[[DataFrame], DataFrame]:
+    return lambda sums: windows_of_panes(sums.withColumnRenamed("bucket", "pane"), size, 5, key_name=key)
 
 
-def batch_values(lines: DataFrame, ts: str = "arrived_at", size: int = 5) -> DataFrame:
-    """Streaming counts of each character mean per batch window: state grows with the different values, one row each."""
-    kept = filter_min_length(lines.select(ts, "value"), "value").withWatermark(ts, WATERMARK_DELAY)
-    counts = with_text_features(kept, "value").groupBy(F.window(ts, f"{size} seconds"), "char_mean").agg(F.count(F.lit(1)).alias("n"))
-    return counts.select(*_window_cols(), "char_mean", "n")
+def _statistic_windows(sums: DataFrame) -> DataFrame:
+    return _add_statistics(sums.withColumnRenamed("bucket", "window_start")).withColumn("window_end", shift("window_start", 10))
 
 
 def batch_median(values: DataFrame, size: int = 5) -> DataFrame:
@@ -127,34 +125,62 @@ def batch_median(values: DataFrame, size: int = 5) -> DataFrame:
     return stats.select("window_start", shift("window_start", size).alias("window_end"), F.col("n").cast("bigint").alias("n"), *named)
 
 
-def sliding_tag_counts(lines: DataFrame, ts: str = "arrived_at", size: int = 60, slide: int = 5) -> DataFrame:
-    """Streaming occurrences of each hashtag per sliding window."""
-    tags = lines.select(ts, F.explode(hashtags("value")).alias("tag")).withWatermark(ts, WATERMARK_DELAY)
-    return _sliding_counts(tags, ts, "tag", size, slide)
+def popular_lines_windows() -> ArrivalWindows:
+    """The ten most repeated lines of each sliding window, with its number of distinct lines."""
+    return ArrivalWindows(10, 5, _line_panes, _key_windows(10, "key"), top_k_with_total)
+
+
+def hashtag_windows(size: int = 60) -> ArrivalWindows:
+    """The ten heaviest hashtags of each sliding window, with its number of distinct tags."""
+    ranked = lambda closed: top_k_with_total(closed, key="tag", total="distinct_tags")
+    return ArrivalWindows(size, 5, _tag_panes, _key_windows(size, "tag"), ranked)
+
+
+def statistics_windows() -> ArrivalWindows:
+    """``average``, ``max``, ``sum`` and ``stdev`` per tumbling window."""
+    return ArrivalWindows(10, 10, _statistic_panes, _statistic_windows, _statistics)
+
+
+def median_windows() -> ArrivalWindows:
+    """``mean2`` and ``median`` per tumbling window."""
+    return ArrivalWindows(5, 5, _mean_panes, _key_windows(5, "char_mean"), batch_median)
 
 
 # -- runs into a sink -------------------------------------------------------------
 
 
+def _run_arrived(spark: SparkSession, lines: DataFrame, windows: ArrivalWindows, sink: str, checkpoint: str) -> StreamRun:
+    """Stream ``lines`` and add each window's result to ``sink`` as it closes."""
+
+    def write(done: Completed, number: int) -> int:
+        made = windows.windows(done.rows)
+        # Kept, as ranks, totals and medians each read the closed windows more than once.
+        closed = made.where((F.col("window_end") > done.since) & (F.col("window_end") <= done.until)).persist()
+        write_batch(windows.finish(closed), sink, number)
+        closed.unpersist()
+        return 0
+
+    keep = windows.size - windows.slide
+    lines = lines.select("arrived_at", "value")
+    run_in_order(spark, lines, "arrived_at", windows.slide, windows.sums, write, f"{sink}-open", checkpoint, keep, DELAY_SECONDS)
+    nothing = windows.sums(spark.createDataFrame([], "arrived_at timestamp, value string"))
+    return StreamRun(read_batches(spark, sink, windows.finish(windows.windows(nothing)).schema))
+
+
 def run_popular_lines(spark: SparkSession, folder: str, sink: str, checkpoint: str) -> StreamRun:
-    """Stream the sliding line counts; as windows close, their ten most
-    repeated lines and distinct totals go to ``sink``."""
-    counts = sliding_line_counts(dump_stream(spark, folder))
-    return StreamRun(run_closed_windows(spark, counts, top_k_with_total, sink, checkpoint))
+    """As windows close, their ten most repeated lines and distinct totals go to ``sink``."""
+    return _run_arrived(spark, dump_stream(spark, folder), popular_lines_windows(), sink, checkpoint)
 
 
 def run_popular_lines_report(spark: SparkSession, folder: str, sink: str, checkpoint: str) -> StreamRun:
     """The report text of each sliding window, written as the window closes."""
-    counts = sliding_line_counts(dump_stream(spark, folder))
     report = lambda closed: popular_lines_report(top_k_with_total(closed))
-    return StreamRun(run_closed_windows(spark, counts, report, sink, checkpoint))
+    return _run_arrived(spark, dump_stream(spark, folder), replace(popular_lines_windows(), finish=report), sink, checkpoint)
 
 
 def run_hashtag_trends(spark: SparkSession, folder: str, sink: str, checkpoint: str, size: int = 60) -> StreamRun:
-    """Stream sliding hashtag counts; as windows close, their ten heaviest
-    tags and distinct totals go to ``sink``."""
-    ranked = lambda closed: top_k_with_total(closed, key="tag", total="distinct_tags")
-    return StreamRun(run_closed_windows(spark, sliding_tag_counts(dump_stream(spark, folder), size=size), ranked, sink, checkpoint))
+    """As sliding windows close, their ten heaviest tags and distinct totals go to ``sink``."""
+    return _run_arrived(spark, dump_stream(spark, folder), hashtag_windows(size), sink, checkpoint)
 
 
 RISING_COLUMNS = (
@@ -185,11 +211,13 @@ def run_rising_hashtags(spark: SparkSession, folder: str, sink: str, checkpoint:
         return pane_key_counts(tags, "ts", "tag", slide, key_name="tag").withColumnRenamed("pane", "bucket")
 
     def rank(done: Completed, number: int) -> int:
-        rising = rising_hashtags(done.rows.withColumnRenamed("bucket", "pane"), size, slide)
+        panes = done.rows.withColumnRenamed("bucket", "pane").persist()
+        rising = rising_hashtags(panes, size, slide)
         write_batch(rising.where((F.col("window_end") > done.since) & (F.col("window_end") <= done.until)), sink, number)
+        panes.unpersist()
         return 0
 
-    lines = dump_stream(spark, folder)
+    lines = dump_stream(spark, folder).select("arrived_at", "value")
     run_in_order(spark, lines, "arrived_at", slide, tag_counts, rank, f"{sink}-open", checkpoint, 2 * size - slide)
     return StreamRun(read_batches(spark, sink, RISING_COLUMNS))
 
@@ -199,9 +227,9 @@ STATISTICS = {"average": "avg_char_mean", "max": "max_char_sum", "sum": "total_l
 
 
 def operation_rows(closed: DataFrame, operation: str) -> DataFrame:
-    """An operation's closed windows as ``operation, window_start, window_end, rank, key, n, value``."""
+    """An operation's results of closed windows as ``operation, window_start, window_end, rank, key, n, value``."""
     if operation == "count":
-        rows = top_k_with_total(closed).withColumn("value", F.col("distinct_keys"))
+        rows = closed.withColumn("value", F.col("distinct_keys"))
     else:
         if operation == "median":
             values = [F.col(f"{name}_char_mean") for name in ("min", "median", "max")]
@@ -229,24 +257,23 @@ def run_analyse(
     """
     if operation not in OPERATIONS:
         raise ValueError(f"unknown operation {operation!r}; expected one of {', '.join(OPERATIONS)}")
-    lines = prepare(dump_stream(spark, folder), sample_n, partitions)
-    make = lambda closed: operation_rows(closed, operation)
     if operation == "count":
-        windows = sliding_line_counts(lines)
-    elif operation in STATISTICS:
-        windows = window_stats(lines)
+        windows = popular_lines_windows()
     else:
-        windows = batch_values(lines)
-        make = lambda closed: operation_rows(batch_median(closed), operation)
-    return StreamRun(run_closed_windows(spark, windows, make, sink, checkpoint))
+        windows = statistics_windows() if operation in STATISTICS else median_windows()
+    rows = lambda closed: operation_rows(windows.finish(closed), operation)
+    lines = prepare(dump_stream(spark, folder), sample_n, partitions)
+    return _run_arrived(spark, lines, replace(windows, finish=rows), sink, checkpoint)
 
 
 def run_window_stats(spark: SparkSession, folder: str, sink: str, checkpoint: str) -> StreamRun:
-    return run_available(spark, window_stats(dump_stream(spark, folder)), sink, checkpoint)
+    """The four window statistics, written as windows close."""
+    return _run_arrived(spark, dump_stream(spark, folder), statistics_windows(), sink, checkpoint)
 
 
 def run_batch_median(spark: SparkSession, folder: str, sink: str, checkpoint: str) -> StreamRun:
-    return StreamRun(run_closed_windows(spark, batch_values(dump_stream(spark, folder)), batch_median, sink, checkpoint))
+    """Mean, extremes and exact median of each 5 s window's character means, written as windows close."""
+    return _run_arrived(spark, dump_stream(spark, folder), median_windows(), sink, checkpoint)
 
 
 @dataclass
@@ -267,7 +294,7 @@ class EventWindows:
 def _statistic_rows(lines: DataFrame) -> DataFrame:
     sums = F.col("char_mean").alias("sum_char_mean"), F.col("char_sum").cast("bigint").alias("max_char_sum")
     lengths = F.col("text_length").cast("bigint").alias("total_length"), F.col("squared_deviation").alias("sum_sq_dev")
-    return with_text_features(lines, "value").select("window_start", F.lit(1).cast("bigint").alias("n"), *sums, *lengths)
+    return with_text_features(lines, "value", vectorized=True).select("window_start", F.lit(1).cast("bigint").alias("n"), *sums, *lengths)
 
 
 def _add_statistics(rows: DataFrame) -> DataFrame:
@@ -301,22 +328,26 @@ LATE_POPULAR_LINES = EventWindows(
 )
 
 
+LATE_COLUMNS = "file_name string, arrived_at timestamp, watermark timestamp, n_kept bigint, n_late bigint"
+
+
 def _run_late(spark: SparkSession, folder: str, windows: EventWindows, sink: str, checkpoint: str) -> StreamRun:
-    """Run windows in event time (``file_time``), and beside them a stream that writes how many lines of each file came too late.
+    """Run windows in event time (``file_time``), and write how many lines of each file came too late beside them.
 
     Each file meets the watermark that all files before it gave, also those of its own batch.  Sums of open windows wait for the
     next batch.
     """
-    opened = f"{sink}-open"
+    opened, late = f"{sink}-open", f"{sink}-late"
     end = shift("window_start", windows.size)
     finish = lambda sums: windows.finish(sums.withColumn("window_end", end))
     shape = windows.add_up(windows.rows(spark.createDataFrame([], "window_start timestamp, value string")))
 
     def handle(batch: DataFrame, number: int) -> None:
         before = read_waiting(spark, opened, number, shape, "window_start")
-        files = watermarks_met(batch, earlier=before.reached)
+        files = watermarks_met(batch, earlier=before.reached).persist()
         newest = files.agg(F.max(F.unix_micros("newest"))).first()[0]
         if newest is None:
+            files.unpersist()
             return
         newest = max(newest, newest if before.reached is None else before.reached)
         kept = filter_min_length(batch, "value").join(files.select("file_name", "arrived_at", "watermark"), ["file_name", "arrived_at"])
@@ -326,12 +357,13 @@ def _run_late(spark: SparkSession, folder: str, windows: EventWindows, sink: str
         sums = windows.add_up(rows if before.rows is None else before.rows.union(rows)).persist()
         closed = end <= F.timestamp_micros(F.lit(newest - LATENESS_DELAY_SECONDS * 1_000_000))
         write_batch(finish(sums.where(closed)), sink, number)
+        write_batch(count_late(batch, files, slide=windows.slide), late, number)
         write_waiting(spark, opened, number, Waiting(sums.where(~closed), newest))
         sums.unpersist()
+        files.unpersist()
 
-    run_batches(dump_stream(spark, folder), handle, checkpoint)
-    late = run_late_lines(spark, folder, windows.slide, f"{sink}-late", f"{checkpoint}-late")
-    return StreamRun(read_batches(spark, sink, finish(shape).schema), late)
+    run_batches(dump_stream(spark, folder).drop("line_no"), handle, checkpoint)
+    return StreamRun(read_batches(spark, sink, finish(shape).schema), read_batches(spark, late, LATE_COLUMNS))
 
 
 def run_late_lines(spark: SparkSession, folder: str, slide: int, sink: str, checkpoint: str) -> DataFrame:
@@ -349,8 +381,7 @@ def run_late_lines(spark: SparkSession, folder: str, slide: int, sink: str, chec
         write_batch(newest.agg(F.max("newest").alias("newest")), reached, number)
 
     run_batches(dump_stream(spark, folder), count, checkpoint)
-    shape = late_per_file(spark.createDataFrame([], schemas.DUMP_LINES)).schema
-    return read_batches(spark, sink, shape)
+    return read_batches(spark, sink, LATE_COLUMNS)
 
 
 def run_late_total_length(spark: SparkSession, folder: str, sink: str, checkpoint: str) -> StreamRun:

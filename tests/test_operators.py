@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -14,7 +16,7 @@ from pyspark.sql import types as T
 
 from postline import schemas
 from postline.functions.posts import post_json
-from postline.functions.text import hashtags, line_pieces, utf16_stats, words
+from postline.functions.text import hashtags, line_pieces, utf16_stats, utf16_stats_arrow, words
 from postline.operators.feed import classify, deletions, quarantine, statuses
 from postline.operators.keywords import phrase_volume, track_keywords
 from postline.operators.posts import running_volume, within_quota
@@ -44,6 +46,17 @@ def test_utf16_measures_equal_python_encoding(spark, values):
         assert (row.v.text_length, row.v.char_sum) == expected
 
 
+def test_plain_text_is_measured_in_little_memory():
+    """Bytes are added up as they are; only characters outside ASCII are decoded."""
+    lines = pa.array(["plain words " * 100 + "é"] * 1000)
+    tracemalloc.start()
+    measured = utf16_stats_arrow(lines)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert set(measured.field("text_length").to_pylist()) == {1201}
+    assert peak < 30 * lines.nbytes
+
+
 def test_emoji_counts_two_units(spark):
     row = _texts(spark, ["😀😀"]).select(utf16_stats("value").alias("s")).first()
     assert (row.s.text_length, row.s.char_sum) == (4, 224378)

@@ -211,14 +211,12 @@ def run_rising_hashtags(spark: SparkSession, folder: str, sink: str, checkpoint:
         return pane_key_counts(tags, "ts", "tag", slide, key_name="tag").withColumnRenamed("pane", "bucket")
 
     def rank(done: Completed, number: int) -> int:
-        panes = done.rows.withColumnRenamed("bucket", "pane").persist()
-        rising = rising_hashtags(panes, size, slide)
+        rising = rising_hashtags(done.rows.withColumnRenamed("bucket", "pane"), size, slide)
         write_batch(rising.where((F.col("window_end") > done.since) & (F.col("window_end") <= done.until)), sink, number)
-        panes.unpersist()
         return 0
 
     lines = dump_stream(spark, folder).select("arrived_at", "value")
-    run_in_order(spark, lines, "arrived_at", slide, tag_counts, rank, f"{sink}-open", checkpoint, 2 * size - slide)
+    run_in_order(spark, lines, "arrived_at", slide, tag_counts, rank, f"{sink}-open", checkpoint, 2 * size - slide, counted=True)
     return StreamRun(read_batches(spark, sink, RISING_COLUMNS))
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from postline import schemas
 from postline.operators.windows import counted_median_stats
 from postline.streaming import analyser
+from postline.streaming.runner import Completed, run_in_order
 
 START = datetime(2026, 3, 14, 9, tzinfo=timezone.utc)
 
@@ -41,6 +42,36 @@ def test_a_window_filled_by_two_runs_is_written_once_and_whole(spark, scratch, n
     assert not os.path.exists(f"{scratch}/checkpoint/state")
 
 
+def test_counts_are_made_once_and_in_few_partitions(spark, scratch):
+    """Also in a run that goes on from waiting counts."""
+    seen, partitions = spark.sparkContext.accumulator(0), []
+
+    @F.udf("string")
+    def look(value):
+        seen.add(1)
+        return value
+
+    def count(lines):
+        return lines.groupBy(F.date_trunc("minute", "arrived_at").alias("bucket")).agg(F.max(look("value")).alias("value"))
+
+    def complete(done: Completed, number: int) -> int:
+        partitions.append(done.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        done.rows.count()
+        return 0
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        for file, seconds in (("a", [1, 2, 70]), ("b", [80, 90, 130])):
+            _land(spark, f"{scratch}/landing", file, seconds)
+            lines = analyser.dump_stream(spark, f"{scratch}/landing")
+            run_in_order(spark, lines, "arrived_at", 60, count, complete, f"{scratch}/work", f"{scratch}/checkpoint", counted=True)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert seen.value == 6
+    assert set(partitions) == {str(2 * spark.sparkContext.defaultParallelism)} and len(partitions) == 2
+
+
 def test_medians_of_counted_values(spark):
     rows = spark.range(5000).select((F.col("id") % 50).alias("g"), (F.floor(F.col("id") / 50) / 7).alias("v"), F.lit(3).alias("n"))
     got = counted_median_stats(rows.repartition(5), "g", "v").collect()

@@ -162,7 +162,7 @@ def _run_arrived(spark: SparkSession, lines: DataFrame, windows: ArrivalWindows,
 
     keep = windows.size - windows.slide
     lines = lines.select("arrived_at", "value")
-    run_in_order(spark, lines, "arrived_at", windows.slide, windows.sums, write, f"{sink}-open", checkpoint, keep, DELAY_SECONDS)
+    run_in_order(spark, lines, "arrived_at", windows.slide, windows.sums, write, f"{sink}-open", checkpoint, keep, DELAY_SECONDS, counted=True)
     nothing = windows.sums(spark.createDataFrame([], "arrived_at timestamp, value string"))
     return StreamRun(read_batches(spark, sink, windows.finish(windows.windows(nothing)).schema))
 

@@ -27,6 +27,7 @@ from postline.plans.analyser import (
     LATENESS_DELAY_SECONDS,
     OPERATIONS,
     count_late,
+    kept_per_file,
     late_per_file,
     prepare,
     tag_occurrences,
@@ -341,11 +342,14 @@ def _run_late(spark: SparkSession, folder: str, windows: EventWindows, sink: str
     shape = windows.add_up(windows.rows(spark.createDataFrame([], "window_start timestamp, value string")))
 
     def handle(batch: DataFrame, number: int) -> None:
-        before = read_waiting(spark, opened, number, shape, "window_start")
-        files = watermarks_met(batch, earlier=before.reached).persist()
+        session = batch.sparkSession  # its shuffles have few partitions
+        before = read_waiting(session, opened, number, shape, "window_start")
+        counts = kept_per_file(batch, windows.slide).persist()
+        files = watermarks_met(counts, earlier=before.reached).persist()
         newest = files.agg(F.max(F.unix_micros("newest"))).first()[0]
         if newest is None:
             files.unpersist()
+            counts.unpersist()
             return
         newest = max(newest, newest if before.reached is None else before.reached)
         kept = filter_min_length(batch, "value").join(files.select("file_name", "arrived_at", "watermark"), ["file_name", "arrived_at"])
@@ -355,10 +359,11 @@ def _run_late(spark: SparkSession, folder: str, windows: EventWindows, sink: str
         sums = windows.add_up(rows if before.rows is None else before.rows.union(rows)).persist()
         closed = end <= F.timestamp_micros(F.lit(newest - LATENESS_DELAY_SECONDS * 1_000_000))
         write_batch(finish(sums.where(closed)), sink, number)
-        write_batch(count_late(batch, files, slide=windows.slide), late, number)
-        write_waiting(spark, opened, number, Waiting(sums.where(~closed), newest))
+        write_batch(count_late(counts, files), late, number)
+        write_waiting(session, opened, number, Waiting(sums.where(~closed), newest))
         sums.unpersist()
         files.unpersist()
+        counts.unpersist()
 
     run_batches(dump_stream(spark, folder).drop("line_no"), handle, checkpoint)
     return StreamRun(read_batches(spark, sink, finish(shape).schema), read_batches(spark, late, LATE_COLUMNS))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from postline import schemas
 from postline.operators.windows import counted_median_stats
+from postline.plans.analyser import count_late, kept_per_file, watermarks_met
 from postline.streaming import analyser
 from postline.streaming.runner import Completed, run_in_order
 
@@ -72,6 +73,17 @@ def test_counts_are_made_once_and_in_few_partitions(spark, scratch):
     assert set(partitions) == {str(2 * spark.sparkContext.defaultParallelism)} and len(partitions) == 2
 
 
+def test_late_lines_follow_from_counts_per_file(spark):
+    at = lambda second: START + timedelta(seconds=second)
+    # Made-up files as (name, arrival, times of its lines); the second one's first three lines come after their windows closed.
+    files = [("a", 0, [0, 30]), ("b", 1, [1, 9, 12, 31]), ("c", 2, [60])]
+    rows = [(name, i, at(arrived), at(s), "a line") for name, arrived, seconds in files for i, s in enumerate(seconds)]
+    counts = kept_per_file(spark.createDataFrame(rows, schemas.DUMP_LINES))
+    found = count_late(counts, watermarks_met(counts)).orderBy("file_name").collect()
+    assert [(r.file_name, r.n_kept, r.n_late) for r in found] == [("a", 2, 0), ("b", 4, 3), ("c", 1, 0)]
+    assert [r.watermark and r.watermark.astimezone(timezone.utc) for r in found] == [None, at(20), at(21)]
+
+
 def test_medians_of_counted_values(spark):
     rows = spark.range(5000).select((F.col("id") % 50).alias("g"), (F.floor(F.col("id") / 50) / 7).alias("v"), F.lit(3).alias("n"))
     got = counted_median_stats(rows.repartition(5), "g", "v").collect()
